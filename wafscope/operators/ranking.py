@@ -15,6 +15,7 @@ point (Spark compares strings as UTF-8 bytes, which is code-point order).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,31 +61,35 @@ def ordered_index(df: DataFrame, order: list[Column], name: str = "seq",
                   num_partitions: int | None = None) -> DataFrame:
     """Number all rows 1..N in ``order`` without collecting them into one partition.
 
-    The rows are range-partitioned and sorted within each partition, then
-    saved with a reliable checkpoint so both passes below see the same
-    partitions.  Each row's position inside its partition comes from
-    ``monotonically_increasing_id``; the per-partition row counts (one row per
-    partition, a size we choose) give every partition its starting offset.  The
-    result keeps the range partitioning and sort, so it can be written out in
-    order.  ``order`` must make the order total (include a unique key).
+    The rows are range-partitioned into a fixed number of partitions and
+    sorted within each.  A row's position inside its partition comes from
+    ``monotonically_increasing_id`` (partition index in the high bits, position
+    in the low 33); the per-partition row counts -- one row per partition, a
+    size we choose, so broadcasting them is safe -- give each partition its
+    starting offset.  The tagged rows are persisted (memory, then executor
+    disk) so both uses read one materialisation of the range shuffle; a lost
+    block is recomputed from that same shuffle and its fixed range bounds,
+    giving the same rows in the same order, so the numbering survives executor
+    loss.  ``order`` must make the order total (include a unique key).  The
+    result keeps the range partitioning and the sort, so it can be written out
+    in order.  The persisted rows are released by ``spark.catalog.clearCache()``
+    or when the session ends.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(parts, *order)
               .sortWithinPartitions(*order)
               .withColumn("_row_id", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .persist(StorageLevel.MEMORY_AND_DISK))
     part = F.shiftright(F.col("_row_id"), _ROW_ID_BITS)
     position = F.col("_row_id").bitwiseAND(F.lit((1 << _ROW_ID_BITS) - 1))
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0))
                            .alias("_offset"))
-    # One row per partition: a bound we set, so broadcasting it is safe.
     numbered = tagged.join(F.broadcast(offsets), part == F.col("_part"))
-    columns = [c for c in df.columns]
     return numbered.select(
-        (F.col("_offset") + position + F.lit(1)).cast("bigint").alias(name), *columns)
+        (F.col("_offset") + position + F.lit(1)).cast("bigint").alias(name), *df.columns)
 
 
 def attack_type_counts(raw: DataFrame) -> DataFrame:
@@ -98,9 +103,8 @@ def attack_type_ranking(raw: DataFrame) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), "attack_type", COUNT)
 
 
-def _type_summary(raw: DataFrame) -> DataFrame:
+def _type_summary(pairs: DataFrame) -> DataFrame:
     """Per attack type: rows and the severity shown (first appearance that comes last)."""
-    pairs = type_severity_pairs(raw)
     return pairs.groupBy("attack_type").agg(
         F.sum("num_rows").alias(COUNT),
         F.max_by("severity", "first_line_no").alias("severity"))
@@ -121,7 +125,12 @@ def attacks_by_type(raw: DataFrame, k: int = 10) -> DataFrame:
     with more than k types and folds all unlisted types; its size is all rows
     minus the listed rows, so no pass over the tail is needed.
     """
-    per_type = _type_summary(raw)
+    return attacks_by_type_from_pairs(type_severity_pairs(raw), k)
+
+
+def attacks_by_type_from_pairs(pairs: DataFrame, k: int = 10) -> DataFrame:
+    """:func:`attacks_by_type` from (attack_type, severity, first_line_no, num_rows)."""
+    per_type = _type_summary(pairs)
     top = per_type.orderBy(*rank_order("attack_type")).limit(k)
     listed = top.select(
         F.row_number().over(Window.orderBy(*rank_order("attack_type"))).cast("int").alias("rank"),

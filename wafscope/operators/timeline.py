@@ -116,11 +116,22 @@ def attack_dynamics(raw: DataFrame, meta: DataFrame,
     counts are a partial aggregate per task (at most ``n * len(levels)`` rows),
     so the shuffle is tiny whatever the event volume.
     """
-    instants = event_micros(raw, "severity")
-    bounds = time_bounds(instants, report_params(meta))
-    counted = (assign_bins(instants.where(F.col("severity").isin(*levels)), bounds,
-                           "severity")
-               .groupBy("bin", "severity").agg(F.count(F.lit(1)).alias("_n")))
+    return dynamics_of_instants(event_micros(raw, "severity"), report_params(meta), levels)
+
+
+def dynamics_of_instants(instants: DataFrame, params: DataFrame,
+                         levels: tuple[str, ...] = SEVERITY_LEVELS,
+                         weight: str | None = None) -> DataFrame:
+    """The attack timeline from instants ``t`` with ``severity``.
+
+    With ``weight`` each row stands for that many events (running totals per
+    instant kept by a stream); otherwise each row is one event.
+    """
+    bounds = time_bounds(instants, params)
+    tally = F.sum(weight) if weight else F.count(F.lit(1))
+    keep = ["severity"] + ([weight] if weight else [])
+    counted = (assign_bins(instants.where(F.col("severity").isin(*levels)), bounds, *keep)
+               .groupBy("bin", "severity").agg(tally.alias("_n")))
     grid = time_bins(bounds).select(
         "*", F.explode(F.array(*[F.lit(x) for x in levels])).alias("severity"))
     return (grid.join(counted, ["bin", "severity"], "left")
@@ -161,6 +172,6 @@ def events_outside_period(raw: DataFrame, meta: DataFrame) -> DataFrame:
         F.count_if(after).alias("after_end"))
 
 
-__all__ = ["attack_dynamics", "attack_time_bins", "attack_type_dynamics", "assign_bins",
+__all__ = ["attack_dynamics", "attack_time_bins", "dynamics_of_instants", "attack_type_dynamics", "assign_bins",
            "bin_labels", "event_bin_assignment", "event_micros", "events_outside_period",
            "time_bins", "time_bounds"]

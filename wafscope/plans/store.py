@@ -1,0 +1,78 @@
+"""Versioned output folders with an append-only commit log.
+
+A job that writes several tables, or rewrites a stored table, writes a new
+version folder ``<root>/v=<version>/<table>`` with Spark's ordinary writers and
+then creates one marker file ``<root>/_commits/<version>``.  Readers take the
+highest committed version, so a failed or interrupted run -- which never
+writes its marker -- is never seen, and a rerun replaces earlier output as a
+whole.  Markers are created with create-if-absent, so two concurrent writers
+of the same version cannot both commit.
+
+File-system calls go through Hadoop's ``FileSystem`` (the same layer Spark
+uses), so the root may be on HDFS, an object store or a local disk.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import SparkSession
+
+COMMITS = "_commits"
+
+
+def _path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run created itself (staging of a failed write)."""
+    fs, hpath = _path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    fs, hpath = _path(spark, f"{root}/{COMMITS}")
+    if not fs.exists(hpath):
+        return []
+    return sorted(int(s.getPath().getName()) for s in fs.listStatus(hpath)
+                  if s.getPath().getName().isdigit())
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    versions = committed_versions(spark, root)
+    return versions[-1] if versions else None
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root}/v={version:012d}"
+
+
+def read_commit(spark: SparkSession, root: str, version: int) -> dict:
+    fs, hpath = _path(spark, f"{root}/{COMMITS}/{version:012d}")
+    stream = fs.open(hpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return json.loads(reader.readLine())
+    finally:
+        stream.close()
+
+
+def commit(spark: SparkSession, root: str, version: int, info: dict) -> None:
+    """Make ``version`` visible; fails if another writer committed it first."""
+    fs, hpath = _path(spark, f"{root}/{COMMITS}/{version:012d}")
+    stream = fs.create(hpath, False)
+    try:
+        stream.write(bytearray(json.dumps(info, sort_keys=True).encode("utf-8")))
+    finally:
+        stream.close()

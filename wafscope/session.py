@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,20 +34,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that persist state (streams, merges, the report) write below it, so
     every executor and a restarted driver see the same files.  It is read from
-    ``spark.checkpoint.dir`` or the context's checkpoint directory; a session
-    without one is an error, because a machine-local fallback would not
-    survive the loss of that machine.
+    ``spark.checkpoint.dir`` or the context's checkpoint directory.  A local
+    session (one machine) without one gets a new temporary folder; on a
+    cluster a missing setting is an error, because a machine-local folder
+    would not survive the loss of that machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+        root = context.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir (or "
-            "SparkContext.setCheckpointDir) to a folder shared by the cluster")
+        if not context.master.startswith("local"):
+            raise RuntimeError(
+                "No checkpoint folder: set spark.checkpoint.dir (or "
+                "SparkContext.setCheckpointDir) to a folder shared by the cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wafscope-checkpoints-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
