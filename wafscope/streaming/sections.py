@@ -26,12 +26,15 @@ from wafscope.operators.events import is_blank
 from wafscope.operators.period import report_params
 from wafscope.streaming.events import read_running, start_running_aggregate
 
-_ROWS = F.count(F.lit(1))
+
+
+def _rows():
+    return F.count(F.lit(1))
 
 
 def start_severity_totals(events: DataFrame, root: str, checkpoint: str,
                           **trigger) -> StreamingQuery:
-    return start_running_aggregate(events, ["severity"], [_ROWS.alias("n")], root,
+    return start_running_aggregate(events, ["severity"], [_rows().alias("n")], root,
                                    checkpoint, **trigger)
 
 
@@ -46,7 +49,7 @@ def severity_counts_from_totals(spark: SparkSession, root: str) -> DataFrame:
 def start_instant_totals(events: DataFrame, root: str, checkpoint: str,
                          **trigger) -> StreamingQuery:
     t = epoch_micros(iso_instant_strict("ts", "line_no")).alias("t")
-    return start_running_aggregate(events, [t, "severity"], [_ROWS.alias("n")], root,
+    return start_running_aggregate(events, [t, "severity"], [_rows().alias("n")], root,
                                    checkpoint, **trigger)
 
 
@@ -59,7 +62,7 @@ def start_key_totals(events: DataFrame, column: str, alias: str, root: str, chec
                      drop_blank: bool = False, **trigger) -> StreamingQuery:
     source = events.where(~is_blank(column)) if drop_blank else events
     key = F.coalesce(F.col(column), F.lit("")).alias(alias)
-    return start_running_aggregate(source, [key], [_ROWS.alias(ranking.COUNT)], root,
+    return start_running_aggregate(source, [key], [_rows().alias(ranking.COUNT)], root,
                                    checkpoint, **trigger)
 
 
@@ -71,7 +74,7 @@ def start_type_severity_totals(events: DataFrame, root: str, checkpoint: str,
                                **trigger) -> StreamingQuery:
     return start_running_aggregate(
         events, ["attack_type", "severity"],
-        [F.min("line_no").alias("first_line_no"), _ROWS.alias("num_rows")],
+        [F.min("line_no").alias("first_line_no"), _rows().alias("num_rows")],
         root, checkpoint, **trigger)
 
 
@@ -83,7 +86,7 @@ def start_user_agent_totals(events: DataFrame, root: str, checkpoint: str,
                             **trigger) -> StreamingQuery:
     keys = [F.col("attack_type").alias("EVENT_ID"),
             F.coalesce(F.col("user_agent"), F.lit("")).alias("CLIENT_USERAGENT")]
-    return start_running_aggregate(events, keys, [_ROWS.alias("count")], root, checkpoint,
+    return start_running_aggregate(events, keys, [_rows().alias("count")], root, checkpoint,
                                    **trigger)
 
 
