@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 # Accepted event time forms: extended or basic date-time, an optional fraction
 # of the second (kept to the microsecond) and an optional offset.  The strict
 # parser rejects hour 24, impossible dates, week and ordinal dates, white space
-# and the empty string.  Patterns are tried in order of how common they are.
+# and the empty string.
 _EXTENDED = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]"
 _BASIC = "yyyyMMdd'T'HHmmss[.SSSSSSSSS]"
-_WITH_OFFSET = [_EXTENDED + "XXX", _EXTENDED + "XX", _BASIC + "XXX", _BASIC + "XX"]
-# Text without an offset is UTC: it is parsed with a 'Z' appended.
-_WITHOUT_OFFSET = [_EXTENDED + "X", _BASIC + "X"]
 
 # Report period text: date, time and an offset such as +03:00 or +05:30.
 PERIOD_PATTERN = "yyyy-MM-dd HH:mm:ssXXX"
@@ -25,13 +22,33 @@ PERIOD_PATTERN = "yyyy-MM-dd HH:mm:ssXXX"
 MICROS_PER_SECOND = 1_000_000
 
 
+def _char(text: Column, pos: int) -> Column:
+    return F.substring(text, pos, 1)
+
+
 def iso_instant(text: Column | str) -> Column:
-    """The instant an ISO-8601 text names, or null when it is not readable."""
+    """The instant an ISO-8601 text names, or null when it is not readable.
+
+    Each text is sent to the one pattern its shape allows -- extended or
+    basic; 'Z' or +HH:MM, +HHMM, or no offset (read as UTC by appending 'Z') --
+    using cheap character tests, so a valid text is parsed once and only
+    malformed text pays for a failed parse.  The patterns are literals, so
+    Spark builds each formatter once per task.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    attempts = [F.try_to_timestamp(text, F.lit(p)) for p in _WITH_OFFSET]
-    utc_text = F.concat(text, F.lit("Z"))
-    attempts += [F.try_to_timestamp(utc_text, F.lit(p)) for p in _WITHOUT_OFFSET]
-    return F.coalesce(*attempts)
+    extended = _char(text, 5) == F.lit("-")
+    sign = F.lit("+"), F.lit("-")
+    colon_offset = (_char(text, -1) == F.lit("Z")) | (
+        (_char(text, -3) == F.lit(":")) & _char(text, -6).isin(*sign))
+    plain_offset = _char(text, -5).isin(*sign)
+
+    def parse(value: Column, suffix: str) -> Column:
+        return F.when(extended, F.try_to_timestamp(value, F.lit(_EXTENDED + suffix))
+                      ).otherwise(F.try_to_timestamp(value, F.lit(_BASIC + suffix)))
+
+    return (F.when(colon_offset, parse(text, "XXX"))
+            .when(plain_offset, parse(text, "XX"))
+            .otherwise(parse(F.concat(text, F.lit("Z")), "X")))
 
 
 def iso_instant_strict(text: Column | str, line_no: Column | str) -> Column:
