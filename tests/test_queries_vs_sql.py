@@ -6,7 +6,7 @@ import pytest
 from compare import assert_same, duck
 from conftest import data_dir
 
-from wafscope.queries import batch, reference_sql, sql_names
+from wafscope.queries import batch, jobs, reference_sql, sql_names
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -15,5 +15,6 @@ FOLDERS = ["sf0.001", "odd"]
 @pytest.mark.parametrize("name", sql_names())
 def test_query_matches_sql(spark, name, folder):
     path = data_dir(folder)
-    df = getattr(batch, name)(spark, path)
+    query = getattr(batch, name, None) or getattr(jobs, name)
+    df = query(spark, path)
     assert_same(df, duck(path), reference_sql(name))

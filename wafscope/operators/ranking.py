@@ -106,54 +106,56 @@ def attack_type_ranking(raw: DataFrame) -> DataFrame:
 def _type_summary(pairs: DataFrame) -> DataFrame:
     """Per attack type: rows and the severity shown (first appearance that comes last)."""
     return pairs.groupBy("attack_type").agg(
-        F.sum("num_rows").alias(COUNT),
+        F.sum("num_rows").cast("bigint").alias(COUNT),
         F.max_by("severity", "first_line_no").alias("severity"))
 
 
-def _type_totals(per_type: DataFrame, top: DataFrame) -> DataFrame:
-    """One row: number of types, all rows, rows of the listed top types."""
-    totals = per_type.agg(F.count(F.lit(1)).alias("num_types"),
-                          F.coalesce(F.sum(COUNT), F.lit(0)).alias("total"))
-    listed = top.agg(F.coalesce(F.sum(COUNT), F.lit(0)).alias("top_events"))
-    return totals.crossJoin(listed)  # two one-row tables
+def _ranked_types(per_type: DataFrame) -> DataFrame:
+    """Every attack type with ``rank`` by rows, numbered without a single partition."""
+    return ordered_index(per_type, rank_order("attack_type"), "rank")
 
 
 def attacks_by_type(raw: DataFrame, k: int = 10) -> DataFrame:
     """The k leading attack types with their severity label, plus an ``Others`` row.
 
     ``Others`` (rank k + 1, severity ``INFO``, ``is_others`` true) exists only
-    with more than k types and folds all unlisted types; its size is all rows
-    minus the listed rows, so no pass over the tail is needed.
+    with more than k types and folds all unlisted types.  The events are read
+    once: every later step works on one row per type.
     """
     return attacks_by_type_from_pairs(type_severity_pairs(raw), k)
 
 
 def attacks_by_type_from_pairs(pairs: DataFrame, k: int = 10) -> DataFrame:
-    """:func:`attacks_by_type` from (attack_type, severity, first_line_no, num_rows)."""
-    per_type = _type_summary(pairs)
-    top = per_type.orderBy(*rank_order("attack_type")).limit(k)
-    listed = top.select(
-        F.row_number().over(Window.orderBy(*rank_order("attack_type"))).cast("int").alias("rank"),
-        "attack_type",
+    """:func:`attacks_by_type` from (attack_type, severity, first_line_no, num_rows).
+
+    Types ranked past k share one bucket, so a single aggregate yields the k
+    listed rows and the ``Others`` row together.
+    """
+    ranked = _ranked_types(_type_summary(pairs))
+    bucket = F.least(F.col("rank"), F.lit(k + 1))
+    folded = ranked.groupBy(bucket.alias("rank")).agg(
+        F.sum(COUNT).alias(COUNT),
+        F.max("attack_type").alias("_type"),
+        F.max("severity").alias("_severity"))
+    others = F.col("rank") > k
+    return folded.select(
+        F.col("rank").cast("int").alias("rank"),
+        F.when(others, F.lit("Others")).otherwise(F.col("_type")).alias("attack_type"),
         F.col(COUNT).cast("bigint").alias(COUNT),
-        F.upper("severity").alias("severity"),
-        F.lit(False).alias("is_others"))
-    others = (_type_totals(per_type, top)
-              .where(F.col("num_types") > k)
-              .select(F.lit(k + 1).cast("int").alias("rank"),
-                      F.lit("Others").alias("attack_type"),
-                      (F.col("total") - F.col("top_events")).cast("bigint").alias(COUNT),
-                      F.lit("INFO").alias("severity"),
-                      F.lit(True).alias("is_others")))
-    return listed.unionByName(others)
+        F.when(others, F.lit("INFO")).otherwise(F.upper("_severity")).alias("severity"),
+        others.alias("is_others"))
 
 
 def attack_type_remainder(raw: DataFrame, k: int = 10) -> DataFrame:
     """One row: number of types, rows of the top k, rows of the rest, whether Others shows."""
-    per_type = attack_type_counts(raw)
-    top = per_type.orderBy(*rank_order("attack_type")).limit(k)
-    return _type_totals(per_type, top).select(
+    ranked = _ranked_types(attack_type_counts(raw))
+    listed = F.col("rank") <= k
+    totals = ranked.agg(
+        F.count(F.lit(1)).alias("num_types"),
+        F.coalesce(F.sum(F.when(listed, F.col(COUNT))), F.lit(0)).alias("top_events"),
+        F.coalesce(F.sum(F.when(~listed, F.col(COUNT))), F.lit(0)).alias("remainder"))
+    return totals.select(
         F.col("num_types").cast("bigint").alias("num_types"),
         F.col("top_events").cast("bigint").alias("top_events"),
-        (F.col("total") - F.col("top_events")).cast("bigint").alias("remainder"),
+        F.col("remainder").cast("bigint").alias("remainder"),
         (F.col("num_types") > k).alias("has_others"))

@@ -15,6 +15,7 @@ decimals otherwise (periods of more than about fourteen years).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from wafscope.functions import (SEVERITY_LEVELS, epoch_micros, iso_instant_stric
                                 local_wall_clock)
 from wafscope.operators.events import DEFAULT_DISPLAY_ZONE
 from wafscope.operators.period import report_params
-from wafscope.operators.ranking import COUNT, attack_type_counts, rank_order
+from wafscope.operators.ranking import COUNT, rank_order
 
 HALF_SECOND_US = 500_000
 _LONG_MAX = (1 << 63) - 1
@@ -143,19 +144,26 @@ def dynamics_of_instants(instants: DataFrame, params: DataFrame,
 
 
 def attack_type_dynamics(raw: DataFrame, meta: DataFrame, k: int = 10) -> DataFrame:
-    """Events per bin for each of the k leading attack types, zero-filled."""
+    """Events per bin for each of the k leading attack types, zero-filled.
+
+    Events are binned once for all types (a partial aggregate of at most
+    types x bins rows per task); the leading types are then picked from that
+    small table, so the events are read only for the bounds and the counts.
+    """
     instants = event_micros(raw, "attack_type")
     bounds = time_bounds(instants, report_params(meta))
-    top = (attack_type_counts(raw).orderBy(*rank_order("attack_type")).limit(k)
-           .withColumn("rank", F.row_number().over(
-               Window.orderBy(*rank_order("attack_type"))).cast("int"))
-           .select("attack_type", "rank"))
+    # Types x bins rows, read twice below: persisted so the events are binned once.
+    per_bin = (assign_bins(instants, bounds, "attack_type")
+               .groupBy("attack_type", "bin").agg(F.count(F.lit(1)).alias("_n"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    order = rank_order("attack_type")
+    top = (per_bin.groupBy("attack_type").agg(F.sum("_n").alias(COUNT))
+           .orderBy(*order).limit(k)
+           .select("attack_type", F.row_number().over(Window.orderBy(*order)).cast("int")
+                   .alias("rank")))
     # At most k rows: broadcasting the list is safe.
-    counted = (assign_bins(instants.join(F.broadcast(top.select("attack_type")), "attack_type"),
-                           bounds, "attack_type")
-               .groupBy("attack_type", "bin").agg(F.count(F.lit(1)).alias("_n")))
     grid = time_bins(bounds).select("bin").crossJoin(F.broadcast(top))
-    return (grid.join(counted, ["attack_type", "bin"], "left")
+    return (grid.join(per_bin, ["attack_type", "bin"], "left")
             .select("attack_type", "rank", "bin",
                     F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias(COUNT)))
 
