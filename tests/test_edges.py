@@ -196,3 +196,14 @@ def test_mode_labels(spark, tmp_path):
     path = folder(spark, tmp_path, events([event("2020-07-11T00:00:00Z")]), rules=rules)
     got = {r.mode: r.mode_label for r in batch.rule_mode_labels(spark, path).collect()}
     assert got == {**MODE_LABELS, "custom_action": "custom_action", "": ""}
+
+
+def test_source_zone_for_times_without_offset(spark):
+    from pyspark.sql import functions as F
+
+    from wafscope.functions import iso_instant
+
+    df = spark.createDataFrame([("2026-03-04T10:15:30",), ("20260304T101530",),
+                                ("2026-03-04T10:15:30+03:00",)], "ts string")
+    got = df.select(F.unix_micros(iso_instant("ts", "Europe/Moscow")).alias("us")).collect()
+    assert {r.us for r in got} == {1772608530000000}

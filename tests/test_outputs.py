@@ -140,3 +140,15 @@ def test_report_over_unique_folder_names(spark, tmp_path):
     src = write_exports(spark, str(tmp_path / "one"), rows)
     counts = dict(write_report(spark, report_tables(*_exports(spark, src)), out).collect())
     assert counts["top_countries"] == 0 and counts["attack_dynamics"] == 96
+
+
+def test_load_time_transform(spark, tmp_path):
+    path = tmp_path / "protectors.csv"
+    path.write_text("line_no,enabled,nickname,name\r\n1,yes,sql-shield,SQL\r\n", encoding="utf-8")
+
+    def exporter_flags(df):
+        return df.withColumn("enabled", F.when(F.col("enabled") == "yes", F.lit("True"))
+                             .otherwise(F.col("enabled")))
+
+    row = csv_exports.load_protectors_csv(spark, str(path), transform=exporter_flags).first()
+    assert (row.nickname, row.enabled) == ("sql_shield", True)

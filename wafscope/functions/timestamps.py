@@ -22,18 +22,23 @@ PERIOD_PATTERN = "yyyy-MM-dd HH:mm:ssXXX"
 MICROS_PER_SECOND = 1_000_000
 
 
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def _char(text: Column, pos: int) -> Column:
     return F.substring(text, pos, 1)
 
 
-def iso_instant(text: Column | str) -> Column:
+def iso_instant(text: Column | str, source_zone: str = "UTC") -> Column:
     """The instant an ISO-8601 text names, or null when it is not readable.
 
     Each text is sent to the one pattern its shape allows -- extended or
-    basic; 'Z' or +HH:MM, +HHMM, or no offset (read as UTC by appending 'Z') --
-    using cheap character tests, so a valid text is parsed once and only
-    malformed text pays for a failed parse.  The patterns are literals, so
-    Spark builds each formatter once per task.
+    basic; 'Z' or +HH:MM, +HHMM, or no offset -- using cheap character tests,
+    so a valid text is parsed once and only malformed text pays for a failed
+    parse.  The patterns are literals, so Spark builds each formatter once per
+    task.  Text without an offset is wall-clock time in ``source_zone`` (UTC
+    by default: the text is parsed with 'Z' appended), never the session's.
     """
     text = F.col(text) if isinstance(text, str) else text
     extended = _char(text, 5) == F.lit("-")
@@ -46,16 +51,25 @@ def iso_instant(text: Column | str) -> Column:
         return F.when(extended, F.try_to_timestamp(value, F.lit(_EXTENDED + suffix))
                       ).otherwise(F.try_to_timestamp(value, F.lit(_BASIC + suffix)))
 
+    as_utc = parse(F.concat(text, F.lit("Z")), "X")
+    if source_zone.upper() in ("UTC", "Z", "+00:00", "ETC/UTC"):
+        no_offset = as_utc
+    else:
+        # The written wall clock, moved from source_zone to UTC, back to an instant.
+        written = utc_wall_clock(F.unix_micros(as_utc))
+        moved = F.convert_timezone(F.lit(source_zone), F.lit("UTC"), written)
+        no_offset = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), moved))
     return (F.when(colon_offset, parse(text, "XXX"))
             .when(plain_offset, parse(text, "XX"))
-            .otherwise(parse(F.concat(text, F.lit("Z")), "X")))
+            .otherwise(no_offset))
 
 
-def iso_instant_strict(text: Column | str, line_no: Column | str) -> Column:
+def iso_instant_strict(text: Column | str, line_no: Column | str,
+                       source_zone: str = "UTC") -> Column:
     """Like :func:`iso_instant`, but an unreadable text fails the job."""
     text = F.col(text) if isinstance(text, str) else text
     line_no = F.col(line_no) if isinstance(line_no, str) else line_no
-    parsed = iso_instant(text)
+    parsed = iso_instant(text, source_zone)
     message = F.concat(F.lit("unreadable event timestamp at line "),
                        line_no.cast("string"), F.lit(": '"),
                        F.coalesce(text, F.lit("<null>")), F.lit("'"))
@@ -73,8 +87,7 @@ def utc_wall_clock(micros: Column) -> Column:
 
     Pure arithmetic on a zone-free timestamp, so the session zone plays no part.
     """
-    return F.timestamp_add("MICROSECOND", micros,
-                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
 
 
 def local_wall_clock(micros: Column, zone: str) -> Column:

@@ -25,15 +25,16 @@ def is_blank(column: str) -> Column:
     return F.col(column).isNull() | (F.col(column) == F.lit(""))
 
 
-def typed_events(raw: DataFrame) -> DataFrame:
+def typed_events(raw: DataFrame, source_zone: str = "UTC") -> DataFrame:
     """Typed event table: ``ts`` as an instant, text fields with null as ''.
 
     Nothing is trimmed or case-folded.  An unreadable ``ts`` fails the job,
     naming the line, because the report cannot place such an event in time.
+    Times without an offset are read in ``source_zone``.
     """
     return raw.select(
         F.col("line_no").cast("bigint").alias("line_no"),
-        iso_instant_strict("ts", "line_no").alias("ts"),
+        iso_instant_strict("ts", "line_no", source_zone).alias("ts"),
         *[blank_as_empty(c) for c in _TEXT_FIELDS],
     )
 

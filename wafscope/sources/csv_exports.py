@@ -8,10 +8,17 @@ empty field as null; text fields are turned back into ''.  Nothing is trimmed.
 
 Quoted line breaks need ``multi_line=True``, which makes a file unsplittable,
 so it is off by default.
+
+Every loader takes an optional ``transform``: a DataFrame -> DataFrame
+function applied to the bound text columns before they are typed (for
+example to map an exporter's codes), written with Column expressions so it
+stays inside generated code.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +26,8 @@ from wafscope.functions import mode_label, normalise_key, strict_flag
 from wafscope.operators.events import typed_events
 from wafscope.operators.period import typed_meta
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # Header names of the event export and the columns they become.
 EVENT_HEADER = {
     "LINE_NO": "line_no",
@@ -36,6 +45,10 @@ PROTECTOR_HEADER = {c: c for c in ("line_no", "enabled", "nickname", "name")}
 RULE_HEADER = {c: c for c in ("line_no", "protector", "enabled", "name", "mode")}
 
 
+def _apply(bound: DataFrame, transform: Transform | None) -> DataFrame:
+    return bound if transform is None else bound.transform(transform)
+
+
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False,
                   encoding: str = "UTF-8") -> DataFrame:
     """All columns of a CSV export as text, named by the header."""
@@ -93,15 +106,17 @@ def _with_file_order(raw: DataFrame, cols: list, name: str) -> DataFrame:
     return numbered.select(name, *fields)
 
 
-def load_events_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def load_events_csv(spark: SparkSession, path: str, multi_line: bool = False,
+                    transform: Transform | None = None, source_zone: str = "UTC") -> DataFrame:
     """An event CSV export as the typed event table (fails on an unreadable time)."""
     bound = bind_by_header(read_csv_text(spark, path, multi_line), EVENT_HEADER)
-    return typed_events(bound)
+    return typed_events(_apply(bound, transform), source_zone)
 
 
-def load_meta_csv(spark: SparkSession, path: str) -> DataFrame:
+def load_meta_csv(spark: SparkSession, path: str,
+                  transform: Transform | None = None) -> DataFrame:
     """The report-parameter export with typed period fields; no data rows is an error."""
-    bound = bind_by_header(read_csv_text(spark, path), META_HEADER)
+    bound = _apply(bind_by_header(read_csv_text(spark, path), META_HEADER), transform)
     rows = bound.agg(F.count(F.lit(1)).alias("_n"))
     # A filter, so the check cannot be pruned away: it raises on an empty export.
     guard = rows.where(F.when(F.col("_n") == 0,
@@ -110,17 +125,18 @@ def load_meta_csv(spark: SparkSession, path: str) -> DataFrame:
     return typed_meta(bound).crossJoin(guard)  # guard holds one row
 
 
-def load_protectors_csv(spark: SparkSession, path: str) -> DataFrame:
+def load_protectors_csv(spark: SparkSession, path: str,
+                        transform: Transform | None = None) -> DataFrame:
     """The module export with normalised keys and strict flags."""
-    bound = bind_by_header(read_csv_text(spark, path), PROTECTOR_HEADER)
+    bound = _apply(bind_by_header(read_csv_text(spark, path), PROTECTOR_HEADER), transform)
     return bound.select("line_no", normalise_key("nickname").alias("nickname"), "name",
                         strict_flag("enabled").alias("enabled"))
 
 
-def load_rules_csv(spark: SparkSession, path: str,
-                   labels: dict[str, str] | None = None) -> DataFrame:
+def load_rules_csv(spark: SparkSession, path: str, labels: dict[str, str] | None = None,
+                   transform: Transform | None = None) -> DataFrame:
     """The rule export with normalised keys, strict flags and mode labels."""
-    bound = bind_by_header(read_csv_text(spark, path), RULE_HEADER)
+    bound = _apply(bind_by_header(read_csv_text(spark, path), RULE_HEADER), transform)
     return bound.select("line_no", normalise_key("protector").alias("protector"), "name",
                         strict_flag("enabled").alias("enabled"), "mode",
                         mode_label("mode", labels).alias("mode_label"))
