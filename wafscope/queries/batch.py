@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wafscope.functions import SEVERITY_LEVELS, iso_instant_strict
+from wafscope.functions import SEVERITY_LEVELS
 from wafscope.operators import counts, events, period, policy, ranking, sketches, timeline
 from wafscope.sources.exports import read_events, read_meta, read_protectors, read_rules
 
@@ -172,6 +172,20 @@ def top_browsers(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.top_k_with_share(uas, "ua")
 
 
+def top_user_agents(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten full user-agent strings with most events, with shares; blank agents left out."""
+    agents = counts.value_counts(read_events(spark, folder), "user_agent", "user_agent",
+                                 drop_blank=True)
+    return ranking.top_k_with_share(agents, "user_agent")
+
+
+def attack_type_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per attack type and non-blank client country: which attacks come from where."""
+    return (read_events(spark, folder).where(~events.is_blank("country"))
+            .groupBy("attack_type", F.col("country").alias("cn"))
+            .agg(F.count(F.lit(1)).alias(ranking.COUNT)))
+
+
 def top_ips_by_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Per severity level, the ten client addresses with most events, with shares."""
     raw = read_events(spark, folder).where(F.col("severity").isin(*SEVERITY_LEVELS))
