@@ -152,3 +152,27 @@ def test_load_time_transform(spark, tmp_path):
 
     row = csv_exports.load_protectors_csv(spark, str(path), transform=exporter_flags).first()
     assert (row.nickname, row.enabled) == ("sql_shield", True)
+
+
+def test_merges_across_compactions(spark, tmp_path):
+    raw = read_events(spark, data_dir("odd"))
+    upserts, counts = str(tmp_path / "upserts"), str(tmp_path / "counts")
+    keys = ["EVENT_ID", "CLIENT_USERAGENT"]
+    edges = [1, 12000, 24000, 36000, 48000, 50001]
+    for i in range(5):
+        lo, hi = edges[i] - (500 if i else 0), edges[i + 1]
+        part = raw.where((F.col("line_no") >= lo) & (F.col("line_no") < hi))
+        merge.upsert_events(spark, upserts, typed_events(part), compact_every=2)
+        exact = raw.where((F.col("line_no") >= edges[i]) & (F.col("line_no") < hi))
+        merge.merge_batch_counts(spark, counts, user_agent_stats(exact), keys, f"b{i}",
+                                 compact_every=2)
+        merge.merge_batch_counts(spark, counts, user_agent_stats(exact), keys, f"b{i}",
+                                 compact_every=2)
+    kinds = [n for n in os.listdir(f"{upserts}/_commits") if not n.startswith(".")]
+    assert len(kinds) > 5  # deltas plus bases written by compaction
+    assert merge.read_table(spark, upserts).exceptAll(typed_events(raw)).count() == 0
+    assert merge.read_table(spark, upserts).count() == raw.count()
+    stored = merge.read_table(spark, counts)
+    assert stored.exceptAll(user_agent_stats(raw)).count() == 0
+    assert stored.count() == user_agent_stats(raw).count()
+    assert merge.merged_batches(spark, counts) == [f"b{i}" for i in range(5)]

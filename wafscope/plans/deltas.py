@@ -1,0 +1,105 @@
+"""Stored tables kept as a base plus appended deltas, combined when read.
+
+A merge that rewrote the whole stored table for every batch would cost
+O(table) per batch.  Here each batch only appends its own rows as a new
+committed version (O(batch)); readers combine the latest base with the deltas
+after it, using the table's combine rule:
+
+* ``"sum"`` -- counts per key are added (batch counts merged into totals);
+* ``"latest"`` -- per key, the row of the newest version wins (upserts, and
+  running totals a stream re-emits for changed keys).
+
+Every ``compact_every`` deltas the writer folds them into a new base, so a
+read never combines more than that many versions.  Versions and their commit
+markers come from :mod:`wafscope.plans.store`; an uncommitted version is
+never read, and its folder is removed by the run that made it.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from wafscope.plans import store
+
+COMPACT_EVERY = 32
+_VERSION = "_version"
+
+
+def _history(spark: SparkSession, root: str) -> list[tuple[int, dict]]:
+    """Committed versions since (and including) the latest base, oldest first."""
+    versions = store.committed_versions(spark, root)
+    history: list[tuple[int, dict]] = []
+    for version in reversed(versions):
+        info = store.read_commit(spark, root, version)
+        history.append((version, info))
+        if info.get("kind") == "base":
+            break
+    return list(reversed(history))
+
+
+def _write(spark: SparkSession, root: str, df: DataFrame, info: dict) -> int:
+    previous = store.latest_version(spark, root)
+    version = 1 if previous is None else previous + 1
+    folder = store.version_path(root, version)
+    try:
+        df.write.mode("errorifexists").parquet(folder)
+        store.commit(spark, root, version, {**info, "schema": df.schema.json()})
+    except BaseException:
+        store.remove_own(spark, folder)
+        raise
+    return version
+
+
+def last_info(spark: SparkSession, root: str) -> dict:
+    """The commit information of the newest version ({} for an empty table)."""
+    latest = store.latest_version(spark, root)
+    return {} if latest is None else store.read_commit(spark, root, latest)
+
+
+def _combine(parts: DataFrame, keys: list[str], rule: str) -> DataFrame:
+    values = [c for c in parts.columns if c not in keys and c != _VERSION]
+    if rule == "sum":
+        return parts.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
+    if rule == "latest":
+        newest = F.max_by(F.struct(*values), _VERSION).alias("_row")
+        return parts.groupBy(*keys).agg(newest).select(*keys, *[f"_row.{c}" for c in values])
+    raise ValueError(f"unknown combine rule {rule!r}")
+
+
+def read(spark: SparkSession, root: str) -> DataFrame:
+    """The stored table: the latest base combined with the deltas after it."""
+    history = _history(spark, root)
+    if not history:
+        raise FileNotFoundError(f"nothing committed in {root}")
+    keys, rule = history[-1][1]["keys"], history[-1][1]["rule"]
+    parts = None
+    for version, info in history:
+        schema = T.StructType.fromJson(json.loads(info["schema"]))
+        part = (spark.read.schema(schema).parquet(store.version_path(root, version))
+                .withColumn(_VERSION, F.lit(version)))
+        parts = part if parts is None else parts.unionByName(part)
+    if len(history) == 1 and history[0][1].get("kind") == "base":
+        return parts.drop(_VERSION)
+    return _combine(parts, keys, rule)
+
+
+def append(spark: SparkSession, root: str, delta: DataFrame, keys: list[str], rule: str,
+           info: dict | None = None, compact_every: int = COMPACT_EVERY) -> int:
+    """Commit ``delta`` as a new version; fold the deltas into a base when there are many."""
+    info = {**(info or {}), "keys": list(keys), "rule": rule}
+    version = _write(spark, root, delta, {**info, "kind": "delta"})
+    history = _history(spark, root)
+    deltas = sum(1 for _, i in history if i.get("kind") == "delta")
+    if deltas >= compact_every:
+        version = compact(spark, root)
+    return version
+
+
+def compact(spark: SparkSession, root: str) -> int:
+    """Write the combined table as a new base version (same keys, rule and info)."""
+    info = {k: v for k, v in last_info(spark, root).items() if k not in ("kind", "schema")}
+    return _write(spark, root, read(spark, root), {**info, "kind": "base"})

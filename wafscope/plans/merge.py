@@ -7,14 +7,14 @@ Two merges keep stored tables current as new exports arrive:
   leaves the same content, so a batch may be retried freely.
 * :func:`merge_batch_counts` -- running counts keyed on grouping columns: a
   batch's counts are added to the stored ones.  Addition is not idempotent, so
-  every merge records its batch id in the commit and a batch id already
+  every merge records the batch ids merged so far and a batch id already
   merged adds nothing.
 
-Each merge writes a new version of the table and commits it (see
-:mod:`wafscope.plans.store`), so a stop at any point leaves the last committed
-version intact and the next run resumes from it.  The merge itself is one
-anti-join (or one aggregate) and is left to Spark's join strategy: a batch much
-smaller than the table is broadcast by the size-based planner.
+Both append the batch as a committed delta (see :mod:`wafscope.plans.deltas`):
+writing costs the batch, not the table; readers combine the deltas (the newest
+row per key, or the sum of counts), and the deltas are folded into a base
+every few dozen batches.  A stop at any point leaves the last committed state,
+and the next run resumes from it.
 """
 
 from __future__ import annotations
@@ -22,69 +22,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wafscope.plans import store
-
-DATA = "data"
-
-
-def _current(spark: SparkSession, root: str) -> tuple[int | None, DataFrame | None, dict]:
-    version = store.latest_version(spark, root)
-    if version is None:
-        return None, None, {}
-    table = spark.read.parquet(f"{store.version_path(root, version)}/{DATA}")
-    return version, table, store.read_commit(spark, root, version)
-
-
-def _write_version(spark: SparkSession, root: str, previous: int | None, df: DataFrame,
-                   info: dict) -> int:
-    version = 1 if previous is None else previous + 1
-    folder = store.version_path(root, version)
-    try:
-        df.write.mode("errorifexists").parquet(f"{folder}/{DATA}")
-        store.commit(spark, root, version, info)
-    except BaseException:
-        store.remove_own(spark, folder)
-        raise
-    return version
+from wafscope.plans import deltas
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:
-    """The latest committed version of a stored table."""
-    version, table, _ = _current(spark, root)
-    if table is None:
-        raise FileNotFoundError(f"nothing committed in {root}")
-    return table
+    """The current content of a stored table."""
+    return deltas.read(spark, root)
 
 
-def upsert_events(spark: SparkSession, root: str, batch: DataFrame, key: str = "line_no") -> int:
+def upsert_events(spark: SparkSession, root: str, batch: DataFrame, key: str = "line_no",
+                  compact_every: int = deltas.COMPACT_EVERY) -> int:
     """Merge a typed event batch into the table at ``root``; returns the new version."""
-    incoming = batch.dropDuplicates([key])
-    previous, table, info = _current(spark, root)
-    if table is None:
-        merged = incoming
-    else:
-        kept = table.join(incoming.select(key), key, "left_anti")
-        merged = kept.unionByName(incoming)
-    return _write_version(spark, root, previous, merged, {"kind": "upsert"})
+    return deltas.append(spark, root, batch.dropDuplicates([key]), [key], "latest",
+                         compact_every=compact_every)
 
 
 def merged_batches(spark: SparkSession, root: str) -> list[str]:
     """Ids of the batches already merged into the counts at ``root``."""
-    _, _, info = _current(spark, root)
-    return list(info.get("batches", []))
+    return list(deltas.last_info(spark, root).get("batches", []))
 
 
 def merge_batch_counts(spark: SparkSession, root: str, counts: DataFrame, keys: list[str],
-                       batch_id: str, count: str = "count") -> int | None:
+                       batch_id: str, count: str = "count",
+                       compact_every: int = deltas.COMPACT_EVERY) -> int | None:
     """Add one batch's counts to the stored counts, once per ``batch_id``.
 
     Returns the new version, or None when the batch was merged before.
     """
-    previous, table, info = _current(spark, root)
-    done = list(info.get("batches", []))
+    done = merged_batches(spark, root)
     if batch_id in done:
         return None
-    summed = counts if table is None else table.unionByName(counts)
-    merged = summed.groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
-    return _write_version(spark, root, previous, merged,
-                          {"kind": "counts", "batches": done + [batch_id]})
+    delta = counts.groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
+    return deltas.append(spark, root, delta, keys, "sum", {"batches": done + [batch_id]},
+                         compact_every=compact_every)

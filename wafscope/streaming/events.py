@@ -7,8 +7,8 @@ folder are picked up as micro-batches.  Two kinds of streaming job build on it:
   file sink, whose commit log makes every micro-batch land exactly once, also
   across a stop and restart from the same checkpoint.
 * :func:`start_running_aggregate` keeps running totals per key in Spark's state
-  store (checkpointed) and, after each micro-batch, stores the changed totals
-  in a versioned table.  The sink records the batch id it stored, so a batch
+  store (checkpointed) and, after each micro-batch, appends the changed totals
+  to a stored table (newest row per key wins when it is read).  The sink records the batch id it stored, so a batch
   replayed after a restart is not applied twice.  The report sections are then
   computed from the stored totals with the batch operators.
 
@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wafscope.operators.events import typed_events
-from wafscope.plans import store
+from wafscope.plans import deltas
 
 RAW_EVENT_SCHEMA = ("line_no bigint, ts string, attack_type string, severity string, "
                     "client_ip string, country string, browser string, user_agent string")
-DATA = "data"
 
 
 def event_stream(spark: SparkSession, landing: str,
@@ -59,32 +58,18 @@ def start_ingest(events: DataFrame, target: str, checkpoint: str,
 
 
 def _store_updates(root: str, keys: list[str]):
-    """``foreachBatch`` function: replace the changed totals, once per batch id."""
+    """``foreachBatch`` function: append the changed totals, once per batch id.
+
+    Update mode emits the new totals of the keys a micro-batch changed; they
+    are appended as a delta whose rows replace older rows of the same keys
+    when the table is read (see :mod:`wafscope.plans.deltas`).
+    """
 
     def apply(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        previous = store.latest_version(spark, root)
-        if previous is not None:
-            stored_batch = store.read_commit(spark, root, previous).get("batch_id", -1)
-            if stored_batch >= batch_id:
-                return  # a replay of a batch already stored
-            table = spark.read.parquet(f"{store.version_path(root, previous)}/{DATA}")
-            changed = updates.select(*keys)
-            same_key = [table[k].eqNullSafe(changed[k]) for k in keys]
-            condition = same_key[0]
-            for c in same_key[1:]:
-                condition = condition & c
-            merged = table.join(changed, condition, "left_anti").unionByName(updates)
-        else:
-            merged = updates
-        version = 1 if previous is None else previous + 1
-        folder = store.version_path(root, version)
-        try:
-            merged.write.mode("errorifexists").parquet(f"{folder}/{DATA}")
-            store.commit(spark, root, version, {"batch_id": batch_id})
-        except BaseException:
-            store.remove_own(spark, folder)
-            raise
+        if deltas.last_info(spark, root).get("batch_id", -1) >= batch_id:
+            return  # a replay of a batch already stored
+        deltas.append(spark, root, updates, keys, "latest", {"batch_id": batch_id})
 
     return apply
 
@@ -103,8 +88,5 @@ def start_running_aggregate(events: DataFrame, keys: list[Column | str], aggs: l
 
 
 def read_running(spark: SparkSession, root: str) -> DataFrame:
-    """The stored totals of a running aggregate (latest committed version)."""
-    version = store.latest_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"nothing stored in {root}")
-    return spark.read.parquet(f"{store.version_path(root, version)}/{DATA}")
+    """The stored totals of a running aggregate."""
+    return deltas.read(spark, root)
