@@ -69,11 +69,11 @@ def iso_instant_strict(text: Column | str, line_no: Column | str,
     """Like :func:`iso_instant`, but an unreadable text fails the job."""
     text = F.col(text) if isinstance(text, str) else text
     line_no = F.col(line_no) if isinstance(line_no, str) else line_no
-    parsed = iso_instant(text, source_zone)
     message = F.concat(F.lit("unreadable event timestamp at line "),
                        line_no.cast("string"), F.lit(": '"),
                        F.coalesce(text, F.lit("<null>")), F.lit("'"))
-    return F.when(parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+    # coalesce evaluates the parse once and raises only when it gave null.
+    return F.coalesce(iso_instant(text, source_zone), F.raise_error(message))
 
 
 def epoch_micros(instant: Column | str) -> Column:
@@ -98,11 +98,9 @@ def local_wall_clock(micros: Column, zone: str) -> Column:
 def period_instant(text: Column | str) -> Column:
     """Instant of a report-period text ``yyyy-MM-dd HH:mm:ss+HH:MM``; fails on other text."""
     text = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_to_timestamp(text, F.lit(PERIOD_PATTERN))
-    return F.when(parsed.isNull(),
-                  F.raise_error(F.concat(F.lit("unreadable period date: '"),
-                                         F.coalesce(text, F.lit("<null>")), F.lit("'")))
-                  ).otherwise(parsed)
+    return F.coalesce(F.try_to_timestamp(text, F.lit(PERIOD_PATTERN)),
+                      F.raise_error(F.concat(F.lit("unreadable period date: '"),
+                                             F.coalesce(text, F.lit("<null>")), F.lit("'"))))
 
 
 def period_local_date(text: Column | str) -> Column:
@@ -116,7 +114,6 @@ def strict_int(text: Column | str, what: str) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     trimmed = F.trim(text)
     value = F.when(trimmed.rlike(r"^[+-]?[0-9]{1,9}$"), trimmed.cast("int"))
-    return F.when(value.isNull(),
-                  F.raise_error(F.concat(F.lit(f"unreadable {what}: '"),
-                                         F.coalesce(text, F.lit("<null>")), F.lit("'")))
-                  ).otherwise(value)
+    return F.coalesce(value, F.raise_error(F.concat(F.lit(f"unreadable {what}: '"),
+                                                    F.coalesce(text, F.lit("<null>")),
+                                                    F.lit("'"))))
