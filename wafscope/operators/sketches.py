@@ -80,10 +80,9 @@ def merged_summary(df: DataFrame, keys: list[str], error: float) -> DataFrame:
                                             _summary_schema(df, keys))
     merged = summaries.groupBy("_marker", *keys).agg(
         F.sum("_count").alias(_EST), F.sum("_rows").alias("_rows"))
-    total = merged.where("_marker").agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("total"))
+    total = merged.where("_marker").agg(F.coalesce(F.sum("_rows"), F.lit(0))).scalar()
     return (merged.where(~F.col("_marker"))
-            .crossJoin(total)  # one row
-            .select(*keys, F.col(_EST).cast("bigint").alias(_EST), "total"))
+            .select(*keys, F.col(_EST).cast("bigint").alias(_EST), total.alias("total")))
 
 
 def approx_top_k(df: DataFrame, keys: list[str], k: int = 10, error: float = 0.0005) -> DataFrame:

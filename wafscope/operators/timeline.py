@@ -2,8 +2,9 @@
 
 The bins depend on the minimum and maximum instant of all events, so the
 timeline takes two passes: a global min/max aggregate (one row), then the
-binned counts.  The one-row bounds are broadcast to every task (a proven size)
-and the bin arithmetic is exact integer arithmetic on epoch microseconds:
+binned counts.  The one-row bounds reach every task as a scalar subquery,
+evaluated once before the event scan, and the bin arithmetic is exact integer
+arithmetic on epoch microseconds:
 
 * ``bin = least((t - lo) * n div (hi - lo), n - 1)``
 * ``bin_start = lo + b * (hi - lo) div n``, ``bin_end = lo + (b + 1) * (hi - lo) div n``
@@ -57,16 +58,26 @@ def time_bounds(instants: DataFrame, params: DataFrame) -> DataFrame:
     lo = F.when(same, F.col("t_min") - HALF_SECOND_US).otherwise(F.col("t_min"))
     hi = F.when(same, F.col("t_max") + HALF_SECOND_US).otherwise(F.col("t_max"))
     bounds = (extent.where(F.col("t_min").isNotNull())
-              .crossJoin(params.select("num_bins"))  # one row each
+              .withColumn("num_bins", params.select("num_bins").scalar())
               .select(lo.alias("lo"), hi.alias("hi"), "num_bins"))
     span = F.col("hi") - F.col("lo")
     limit = span.cast("decimal(38,0)") * F.col("num_bins")  # exact, no overflow
     return bounds.select("lo", "hi", span.alias("span"), "num_bins", limit.alias("limit"))
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame, names: list[str]) -> DataFrame:
+    """``df`` with the columns ``names`` of a one-row table added to every row.
+
+    The row travels as one scalar subquery (a struct), computed once before
+    ``df`` is scanned; no join is planned on ``df``'s side.
+    """
+    value = one_row.select(F.struct(*names).alias("_v")).scalar()
+    return df.withColumns({name: value.getField(name) for name in names})
+
+
 def assign_bins(instants: DataFrame, bounds: DataFrame, *keep: str) -> DataFrame:
     """``bin`` of every row of ``instants`` (column ``t``), plus the ``keep`` columns."""
-    joined = instants.crossJoin(F.broadcast(bounds))  # one-row bounds
+    joined = with_scalars(instants, bounds, ["lo", "span", "num_bins", "limit"])
     bin_no = F.least(_mul_div("t - lo", "num_bins", "span", "limit"),
                      F.col("num_bins") - 1).cast("int")
     return joined.select(bin_no.alias("bin"), *keep)
@@ -161,8 +172,10 @@ def attack_type_dynamics(raw: DataFrame, meta: DataFrame, k: int = 10) -> DataFr
            .orderBy(*order).limit(k)
            .select("attack_type", F.row_number().over(Window.orderBy(*order)).cast("int")
                    .alias("rank")))
-    # At most k rows: broadcasting the list is safe.
-    grid = time_bins(bounds).select("bin").crossJoin(F.broadcast(top))
+    # At most k types: the list travels as one scalar array and is exploded per bin.
+    listed = top.select(F.collect_list(F.struct("attack_type", "rank"))).scalar()
+    grid = (time_bins(bounds).select("bin", F.explode(listed).alias("_t"))
+            .select("bin", "_t.attack_type", "_t.rank"))
     return (grid.join(per_bin, ["attack_type", "bin"], "left")
             .select("attack_type", "rank", "bin",
                     F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias(COUNT)))
@@ -170,8 +183,7 @@ def attack_type_dynamics(raw: DataFrame, meta: DataFrame, k: int = 10) -> DataFr
 
 def events_outside_period(raw: DataFrame, meta: DataFrame) -> DataFrame:
     """Events before, inside (both ends included) and after the report period."""
-    params = report_params(meta).select("start_us", "end_us")
-    instants = event_micros(raw).crossJoin(F.broadcast(params))  # one-row params
+    instants = with_scalars(event_micros(raw), report_params(meta), ["start_us", "end_us"])
     before = F.col("t") < F.col("start_us")
     after = F.col("t") > F.col("end_us")
     return instants.agg(

@@ -117,12 +117,11 @@ def load_meta_csv(spark: SparkSession, path: str,
                   transform: Transform | None = None) -> DataFrame:
     """The report-parameter export with typed period fields; no data rows is an error."""
     bound = _apply(bind_by_header(read_csv_text(spark, path), META_HEADER), transform)
-    rows = bound.agg(F.count(F.lit(1)).alias("_n"))
     # A filter, so the check cannot be pruned away: it raises on an empty export.
-    guard = rows.where(F.when(F.col("_n") == 0,
-                              F.raise_error(F.lit("the meta export has no data rows")))
-                       .otherwise(F.lit(True))).select()
-    return typed_meta(bound).crossJoin(guard)  # guard holds one row
+    guard = bound.agg(F.when(F.count(F.lit(1)) == 0,
+                             F.raise_error(F.lit("the meta export has no data rows")))
+                      .otherwise(F.lit(True))).scalar()
+    return typed_meta(bound).where(guard)
 
 
 def load_protectors_csv(spark: SparkSession, path: str,
