@@ -181,6 +181,23 @@ def attack_type_dynamics(raw: DataFrame, meta: DataFrame, k: int = 10) -> DataFr
                     F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias(COUNT)))
 
 
+def hourly_severity_profile(raw: DataFrame, display_zone: str = DEFAULT_DISPLAY_ZONE,
+                            levels: tuple[str, ...] = SEVERITY_LEVELS) -> DataFrame:
+    """Events per hour of day (wall clock in ``display_zone``) and level, zero-filled.
+
+    24 x len(levels) rows: when in the day each severity arrives.  A partial
+    aggregate per task, so at most 24 x len(levels) rows are shuffled.
+    """
+    hours = (event_micros(raw, "severity").where(F.col("severity").isin(*levels))
+             .select(F.hour(local_wall_clock(F.col("t"), display_zone)).alias("hour"), "severity")
+             .groupBy("hour", "severity").agg(F.count(F.lit(1)).alias("_n")))
+    grid = (raw.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
+            .select("hour", F.explode(F.array(*[F.lit(x) for x in levels])).alias("severity")))
+    return (grid.join(hours, ["hour", "severity"], "left")
+            .select("hour", "severity",
+                    F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias(COUNT)))
+
+
 def events_outside_period(raw: DataFrame, meta: DataFrame) -> DataFrame:
     """Events before, inside (both ends included) and after the report period."""
     instants = with_scalars(event_micros(raw), report_params(meta), ["start_us", "end_us"])
@@ -194,4 +211,5 @@ def events_outside_period(raw: DataFrame, meta: DataFrame) -> DataFrame:
 
 __all__ = ["attack_dynamics", "attack_time_bins", "dynamics_of_instants", "attack_type_dynamics", "assign_bins",
            "bin_labels", "event_bin_assignment", "event_micros", "events_outside_period",
+           "hourly_severity_profile",
            "time_bins", "time_bounds"]

@@ -252,6 +252,11 @@ def bin_labels(spark: SparkSession, folder: str,
     return timeline.bin_labels(read_events(spark, folder), read_meta(spark, folder),
                                display_zone)
 
+def hourly_severity_profile(spark: SparkSession, folder: str,
+                            display_zone: str = events.DEFAULT_DISPLAY_ZONE) -> DataFrame:
+    """Events per hour of day in the display zone and severity level: the attack rhythm."""
+    return timeline.hourly_severity_profile(read_events(spark, folder), display_zone)
+
 # ------------------------------------------------------------------- meta
 
 

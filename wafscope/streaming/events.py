@@ -19,7 +19,6 @@ depend on the whole data, so no window of state can be dropped.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wafscope.operators.events import typed_events
