@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,8 +77,11 @@ def merged_summary(df: DataFrame, keys: list[str], error: float) -> DataFrame:
     never above its true count and at most ``error * total`` below it.
     """
     capacity = capacity_for(error)
-    summaries = df.select(*keys).mapInPandas(_misra_gries(keys, capacity),
-                                            _summary_schema(df, keys))
+    # At most `capacity` rows per task, read twice below: persisted so the
+    # summarising pass over the events runs once.
+    summaries = (df.select(*keys).mapInPandas(_misra_gries(keys, capacity),
+                                             _summary_schema(df, keys))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
     merged = summaries.groupBy("_marker", *keys).agg(
         F.sum("_count").alias(_EST), F.sum("_rows").alias("_rows"))
     total = merged.where("_marker").agg(F.coalesce(F.sum("_rows"), F.lit(0))).scalar()
