@@ -70,3 +70,12 @@ def test_heavy_hitters_bounds_with_small_capacity(spark):
     for key, est in got.items():
         assert true[key] >= 0.04 * n
         assert 0 <= true[key] - est <= 0.01 * n
+
+
+def test_approx_top_k_with_evenly_spread_keys(spark):
+    # Every key once (made-up keys): the summary must still name ten of them.
+    df = spark.createDataFrame([(f"k{i:05d}",) for i in range(30000)], "key string").repartition(3)
+    got = approx_top_k(df, ["key"], k=10, error=0.001).collect()
+    assert len(got) == 10 and len({r.key for r in got}) == 10
+    assert all(0 <= 1 - r.est_events <= 0.001 * 30000 for r in got)
+    assert [r.rank for r in got] == list(range(1, 11))

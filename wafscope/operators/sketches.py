@@ -3,8 +3,10 @@
 Each task folds its rows, one Arrow batch at a time, into a summary of at most
 ``capacity`` counters: the batch's exact counts are added, and whenever the
 summary grows past ``capacity`` the (capacity + 1)-th largest counter is
-subtracted from all counters and non-positive ones are dropped (Agarwal et
-al., "Mergeable Summaries", 2012).  A task's counters underestimate the true
+subtracted from all counters (floored at 0) and only the ``capacity`` largest
+are kept (Agarwal et al., "Mergeable Summaries", 2012).  A dropped key lost at
+most that subtracted amount, as in the classic algorithm; keeping zero-valued
+counters means even evenly spread keys leave a full summary.  A task's counters underestimate the true
 counts by at most ``rows / (capacity + 1)``.  The summaries -- at most
 ``capacity`` rows per task, however many distinct keys exist -- are then
 summed per key by an ordinary Spark aggregate, so every estimate is within
@@ -56,7 +58,7 @@ def _misra_gries(keys: list[str], capacity: int):
             summary = counts if summary is None else summary.add(counts, fill_value=0)
             if len(summary) > capacity:
                 cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
+                summary = (summary - cut).clip(lower=0).nlargest(capacity)
         if summary is not None and len(summary):
             out = summary.rename("_count").reset_index()
             out["_count"] = out["_count"].astype("int64")

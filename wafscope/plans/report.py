@@ -42,7 +42,7 @@ def report_tables(events: DataFrame, meta: DataFrame, protectors: DataFrame,
 
 
 def write_report(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
-                 parallelism: int = 4) -> DataFrame:
+                 parallelism: int = 8) -> DataFrame:
     """Write all tables as one new report version; returns ``(table_name, num_rows)``."""
     previous = store.latest_version(spark, out_dir)
     version = 1 if previous is None else previous + 1
