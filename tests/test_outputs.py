@@ -176,3 +176,18 @@ def test_merges_across_compactions(spark, tmp_path):
     assert stored.exceptAll(user_agent_stats(raw)).count() == 0
     assert stored.count() == user_agent_stats(raw).count()
     assert merge.merged_batches(spark, counts) == [f"b{i}" for i in range(5)]
+
+
+def test_export_part_files_in_row_order(spark, tmp_path):
+    out = str(tmp_path / "export")
+    returned = export_user_agent_stats(read_events(spark, data_dir("sf0.01")), out)
+    parts = sorted(glob.glob(f"{out}/part-*.csv"))
+    assert len(parts) > 1
+    rows = []
+    for part in parts:
+        rows += [tuple(r) for r in read_user_agent_export(spark, part).collect()]
+    keys = [(a.encode(), u.encode()) for a, u, _ in rows]
+    assert keys == sorted(keys)
+    assert len(rows) == returned.count()
+    by_seq = [(r.EVENT_ID, r.CLIENT_USERAGENT, r["count"]) for r in returned.orderBy("seq").collect()]
+    assert by_seq == rows
