@@ -31,7 +31,8 @@ def test_per_group_top_k_limits_before_shuffle(spark):
 
 @pytest.mark.parametrize("name", [
     "attack_dynamics", "attacks_by_type", "top_ips_by_severity", "user_agent_stats",
-    "events_typed", "protector_rules", "duplicate_event_rows", "attack_type_dynamics"])
+    "events_typed", "protector_rules", "duplicate_event_rows", "attack_type_dynamics",
+    "approx_user_agent_heavy_hitters", "hourly_severity_profile"])
 def test_no_python_in_exact_queries(spark, name):
     text = plan(getattr(batch, name)(spark, data_dir("sf0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):

@@ -1,18 +1,25 @@
-"""Approximate frequent items in bounded memory (mergeable Misra-Gries summaries).
-
-Each task folds its rows, one Arrow batch at a time, into a summary of at most
-``capacity`` counters: the batch's exact counts are added, and whenever the
-summary grows past ``capacity`` the (capacity + 1)-th largest counter is
-subtracted from all counters (floored at 0) and only the ``capacity`` largest
-are kept (Agarwal et al., "Mergeable Summaries", 2012).  A dropped key lost at
-most that subtracted amount, as in the classic algorithm; keeping zero-valued
-counters means even evenly spread keys leave a full summary.  A task's counters underestimate the true
-counts by at most ``rows / (capacity + 1)``.  The summaries -- at most
-``capacity`` rows per task, however many distinct keys exist -- are then
-summed per key by an ordinary Spark aggregate, so every estimate is within
-``N / (capacity + 1)`` below the true count, ``N`` being the row count.
-
-Only the key columns cross into Python, as Arrow batches.
+"""Approximate frequent items in bounded memory.
+
+* :func:`approx_top_k` ranks the k most frequent keys with mergeable
+  Misra-Gries summaries, described below; unlike Spark's frequent-items
+  sketch, which reports only the items it is sure of, it always names
+  min(k, distinct keys) keys.
+* :func:`heavy_hitters` finds every key above a frequency threshold with
+  Spark's own mergeable frequent-items sketch, entirely in the JVM.
+
+For the summaries, each task folds its rows, one Arrow batch at a time, into
+at most ``capacity`` counters: the batch's exact counts are added, and
+whenever the summary grows past ``capacity`` the (capacity + 1)-th largest
+counter is subtracted from all counters (floored at 0) and only the
+``capacity`` largest are kept (Agarwal et al., "Mergeable Summaries", 2012).
+A dropped key lost at most that subtracted amount, as in the classic
+algorithm; keeping zero-valued counters means even evenly spread keys leave a
+full summary.  A task's counters underestimate the true counts by at most
+``rows / (capacity + 1)``.  The summaries -- at most ``capacity`` rows per
+task, however many distinct keys exist -- are summed per key by an ordinary
+Spark aggregate, so every estimate is within ``N / (capacity + 1)`` below the
+true count, ``N`` being the row count.  Only the key columns cross into
+Python, as Arrow batches.
 """
 
 from __future__ import annotations
@@ -20,7 +27,7 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,15 +111,63 @@ def approx_top_k(df: DataFrame, keys: list[str], k: int = 10, error: float = 0.0
                       *keys, _EST)
 
 
+# Largest tracking size Spark's frequent-items aggregate accepts.
+_MAX_TRACKED = 1_000_000
+
+
+def items_tracked(error: float, at_least: int = 1) -> int:
+    """Items a frequent-items sketch tracks so its error stays within ``error * N``.
+
+    The sketch's a-priori error is 3.5 / tracked of the row count; the size is
+    rounded up to a power of two.
+    """
+    needed = max(math.ceil(3.5 / error), at_least)
+    tracked = 1 << (needed - 1).bit_length()
+    if tracked > _MAX_TRACKED:
+        raise ValueError(f"error {error} needs more than {_MAX_TRACKED} tracked items")
+    return tracked
+
+
+def encode_keys(keys: list[str]) -> Column:
+    """One text holding several key columns, each as ``<length>:<text>`` (no ambiguity)."""
+    parts = []
+    for key in keys:
+        text = F.coalesce(F.col(key).cast("string"), F.lit(""))
+        parts += [F.length(text).cast("string"), F.lit(":"), text]
+    return F.concat(*parts)
+
+
+def decode_keys(encoded: Column, keys: list[str]) -> list[Column]:
+    """The key columns back from :func:`encode_keys`."""
+    out = []
+    position = F.lit(1)
+    for key in keys:
+        rest = encoded.substr(position, F.length(encoded))
+        prefix = F.substring_index(rest, ":", 1)
+        size = prefix.cast("int")
+        start = position + F.length(prefix) + 1
+        out.append(encoded.substr(start, size).alias(key))
+        position = start + size
+    return out
+
+
 def heavy_hitters(df: DataFrame, keys: list[str], support: float = 0.01,
                   error: float = 0.0005) -> DataFrame:
     """Keys holding at least ``support * N`` rows, with estimated counts.
 
-    Returns every key with a true count of at least ``support * N`` and none
-    with fewer than ``(support - error) * N``; estimates are within ``error * N``.
+    One aggregate, all in the JVM: Spark's mergeable frequent-items sketch
+    (``approx_top_k``), sized so every estimate is within ``error * N``, and
+    the row count.  Returns every key with a true count of at least
+    ``support * N`` and none with fewer than ``(support - 2 * error) * N``.
     """
-    if not 0 < error < support:
-        raise ValueError("need 0 < error < support")
-    estimates = merged_summary(df, keys, error)
-    threshold = (support - error) * F.col("total")
-    return estimates.where(F.col(_EST) >= threshold).select(*keys, _EST)
+    if not 0 < 2 * error < support:
+        raise ValueError("need 0 < 2 * error < support")
+    wanted = math.ceil(1.0 / (support - 2 * error)) + 1
+    tracked = items_tracked(error, wanted)
+    sketch = F.call_function("approx_top_k", encode_keys(keys), F.lit(wanted), F.lit(tracked))
+    found = df.agg(sketch.alias("_top"), F.count(F.lit(1)).alias("_rows"))
+    items = found.select(F.explode("_top").alias("_e"), "_rows")
+    threshold = (support - error) * F.col("_rows")
+    return (items.where(F.col("_e.count") >= threshold)
+            .select(*decode_keys(F.col("_e.item"), keys),
+                    F.col("_e.count").cast("bigint").alias(_EST)))
