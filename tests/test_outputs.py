@@ -191,3 +191,19 @@ def test_export_part_files_in_row_order(spark, tmp_path):
     assert len(rows) == returned.count()
     by_seq = [(r.EVENT_ID, r.CLIENT_USERAGENT, r["count"]) for r in returned.orderBy("seq").collect()]
     assert by_seq == rows
+
+
+def test_events_csv_rejects_bad_time_and_missing_column(spark, tmp_path):
+    header = ("LINE_NO,TIMESTAMP,EVENT_ID,EVENT_SEVERITY,CLIENT_IP,CLIENT_COUNTRY_NAME,"
+              "CLIENT_BROWSER,CLIENT_USERAGENT\r\n")
+    bad = tmp_path / "bad.csv"
+    # Made-up rows: the second has an hour that does not exist.
+    bad.write_text(header + "1,2020-07-11T00:00:00Z,sqli,high,192.0.2.1,,,\r\n"
+                   "2,2020-07-11T24:00:00Z,sqli,high,192.0.2.1,,,\r\n", encoding="utf-8")
+    with pytest.raises(Exception, match="line 2"):
+        csv_exports.load_events_csv(spark, str(bad)).collect()
+    short = tmp_path / "short.csv"
+    short.write_text("LINE_NO,TIMESTAMP,EVENT_ID\r\n1,2020-07-11T00:00:00Z,sqli\r\n",
+                     encoding="utf-8")
+    with pytest.raises(ValueError):
+        csv_exports.load_events_csv(spark, str(short))
