@@ -207,3 +207,36 @@ def test_events_csv_rejects_bad_time_and_missing_column(spark, tmp_path):
                      encoding="utf-8")
     with pytest.raises(ValueError):
         csv_exports.load_events_csv(spark, str(short))
+
+
+def test_report_from_csv_exports_equals_parquet_report(spark, tmp_path):
+    from wafscope.plans.report import read_csv_report_exports, run_report
+
+    src = data_dir("odd")
+    paths = {}
+    for name, header in (("waf_events", {"line_no": "LINE_NO", "ts": "TIMESTAMP",
+                                         "attack_type": "EVENT_ID", "severity": "EVENT_SEVERITY",
+                                         "client_ip": "CLIENT_IP", "country": "CLIENT_COUNTRY_NAME",
+                                         "browser": "CLIENT_BROWSER", "user_agent": "CLIENT_USERAGENT"}),
+                         ("webapp_meta", None), ("protectors", None), ("protector_rules", None)):
+        df = spark.read.parquet(f"{src}/{name}.parquet")
+        if header:
+            df = df.select(*[F.col(c).alias(h) for c, h in header.items()])
+        paths[name] = str(tmp_path / f"{name}-csv")
+        (df.write.option("header", "true").option("escape", '"').option("emptyValue", "")
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .option("lineSep", "\r\n").csv(paths[name]))
+    exports = read_csv_report_exports(spark, paths["waf_events"], paths["webapp_meta"],
+                                      paths["protectors"], paths["protector_rules"])
+    out_csv, out_parquet = str(tmp_path / "from-csv"), str(tmp_path / "from-parquet")
+    counts = dict(run_report(spark, exports, out_csv, ua_csv=str(tmp_path / "ua")).collect())
+    expected = dict(write_report(spark, report_tables(*_exports(spark, src)), out_parquet).collect())
+    assert counts == expected
+    for name in counts:
+        a = read_report_table(spark, out_csv, name)
+        b = read_report_table(spark, out_parquet, name)
+        if name == "protector_rules":
+            a, b = a.select("nickname", "enabled", F.to_json("rules")), b.select(
+                "nickname", "enabled", F.to_json("rules"))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert read_user_agent_export(spark, str(tmp_path / "ua")).count() == counts["user_agent_stats"]

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from wafscope.operators import counts, period, policy, ranking, timeline
 from wafscope.plans import store
+from wafscope.plans.export import export_user_agent_stats
+from wafscope.sources import csv_exports
 
 REPORT_TABLES = ("header", "severity_counts", "attack_dynamics", "attacks_by_type",
                  "top_ips", "top_countries", "top_browsers", "protector_rules",
@@ -81,3 +83,32 @@ def report_row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     written = store.read_commit(spark, out_dir, version)["tables"]
     return spark.createDataFrame([(k, int(v)) for k, v in written.items()],
                                  "table_name string, num_rows bigint").orderBy(F.col("table_name"))
+
+
+def read_csv_report_exports(spark: SparkSession, events: str, meta: str, protectors: str,
+                            rules: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The four CSV exports as raw text tables with the canonical column names.
+
+    Columns are bound by header name; exports without a line column are
+    numbered in file order.
+    """
+    def raw(path, header):
+        return csv_exports.bind_by_header(csv_exports.read_csv_text(spark, path), header)
+
+    return (raw(events, csv_exports.EVENT_HEADER), raw(meta, csv_exports.META_HEADER),
+            raw(protectors, csv_exports.PROTECTOR_HEADER), raw(rules, csv_exports.RULE_HEADER))
+
+
+def run_report(spark: SparkSession, exports: tuple[DataFrame, DataFrame, DataFrame, DataFrame],
+               out_dir: str, ua_csv: str | None = None, top_n: int = 10) -> DataFrame:
+    """The whole report run: every section to ``out_dir``, then the optional agent export.
+
+    ``exports`` are the raw events, meta, protectors and rules tables (from
+    :func:`read_csv_report_exports` or :mod:`wafscope.sources.exports`).
+    Returns ``(table_name, num_rows)`` of the committed report.
+    """
+    events, meta, protectors, rules = exports
+    written = write_report(spark, report_tables(events, meta, protectors, rules, top_n), out_dir)
+    if ua_csv:
+        export_user_agent_stats(events, ua_csv)
+    return written
