@@ -8,11 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the report jobs are tuned for.  Adaptive execution coalesces the
-# small shuffles of the aggregates and splits skewed join partitions.
+# small shuffles of the aggregates and splits skewed join partitions.  Streaming
+# state (running totals, one row per instant for the timeline) lives in RocksDB,
+# off the JVM heap and spilling to local disk, with changelog checkpoints.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
