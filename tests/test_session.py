@@ -7,7 +7,8 @@ from wafscope.session import RECOMMENDED_CONF, checkpoint_root, fresh_work_path,
 
 def test_work_paths_below_checkpoint_folder(spark):
     root = checkpoint_root(spark)
-    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert root == named.rstrip("/")
     assert work_path(spark, "a", "b") == f"{root}/a/b"
     first, second = fresh_work_path(spark, "job"), fresh_work_path(spark, "job")
     assert first != second and first.startswith(f"{root}/job-")
