@@ -73,3 +73,24 @@ def test_iso_parse_round_trip(spark):
     df = spark.createDataFrame(rows, "ts string, expected bigint")
     wrong = df.where(~F.unix_micros(iso_instant("ts")).eqNullSafe(F.col("expected"))).collect()
     assert wrong == []
+
+
+@pytest.mark.parametrize("name", [
+    "attacks_by_type", "attack_dynamics", "attack_type_ranking", "top_attacker_ips",
+    "top_ips_per_attack_type", "attack_type_severity", "duplicate_event_rows",
+    "event_bin_assignment", "attack_type_dynamics", "protector_rules"])
+def test_results_do_not_depend_on_file_layout(spark, tmp_path_factory, name):
+    from compare import spark_rows
+
+    src = data_dir("sf0.01")
+    split = tmp_path_factory.getbasetemp() / "split-sf0.01"
+    if not split.exists():
+        spark.read.parquet(f"{src}/waf_events.parquet").repartition(7).write.parquet(
+            str(split / "waf_events.parquet"))
+        for table in ("webapp_meta", "protectors", "protector_rules"):
+            spark.read.parquet(f"{src}/{table}.parquet").repartition(3).write.parquet(
+                str(split / f"{table}.parquet"))
+    query = getattr(batch, name)
+    one = sorted(spark_rows(query(spark, src)), key=repr)
+    many = sorted(spark_rows(query(spark, str(split))), key=repr)
+    assert one == many
