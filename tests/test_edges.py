@@ -207,3 +207,17 @@ def test_source_zone_for_times_without_offset(spark):
                                 ("2026-03-04T10:15:30+03:00",)], "ts string")
     got = df.select(F.unix_micros(iso_instant("ts", "Europe/Moscow")).alias("us")).collect()
     assert {r.us for r in got} == {1772608530000000}
+
+
+def test_hourly_profile_boundaries(spark, tmp_path):
+    from wafscope.operators.timeline import hourly_severity_profile
+    from wafscope.sources.exports import read_events
+
+    rows = events([event("2026-03-04T06:29:59.999999Z"), event("2026-03-04T06:30:00Z"),
+                   event("1969-12-31T23:59:59.5Z"), event("2026-03-04T12:00:00+05:30", sev="low")])
+    path = folder(spark, tmp_path, rows)
+    got = {(r.hour, r.severity): r.num_of_events
+           for r in hourly_severity_profile(read_events(spark, path), "Asia/Kolkata").collect()
+           if r.num_of_events}
+    assert got == {(11, "high"): 1, (12, "high"): 1, (5, "high"): 1, (12, "low"): 1}
+    assert hourly_severity_profile(read_events(spark, path)).count() == 96

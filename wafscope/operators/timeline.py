@@ -185,12 +185,17 @@ def hourly_severity_profile(raw: DataFrame, display_zone: str = DEFAULT_DISPLAY_
                             levels: tuple[str, ...] = SEVERITY_LEVELS) -> DataFrame:
     """Events per hour of day (wall clock in ``display_zone``) and level, zero-filled.
 
-    24 x len(levels) rows: when in the day each severity arrives.  A partial
-    aggregate per task, so at most 24 x len(levels) rows are shuffled.
+    24 x len(levels) rows: when in the day each severity arrives.  Zone
+    offsets and their changes fall on whole seconds, so events are first
+    counted per (second, level) -- integer work only, folded map-side -- and
+    each distinct second is converted to the display zone once.
     """
-    hours = (event_micros(raw, "severity").where(F.col("severity").isin(*levels))
-             .select(F.hour(local_wall_clock(F.col("t"), display_zone)).alias("hour"), "severity")
-             .groupBy("hour", "severity").agg(F.count(F.lit(1)).alias("_n")))
+    second = F.expr("(t - pmod(t, 1000000)) div 1000000")  # floor, also before 1970
+    per_second = (event_micros(raw, "severity").where(F.col("severity").isin(*levels))
+                  .groupBy(second.alias("_s"), "severity").agg(F.count(F.lit(1)).alias("_n")))
+    local = local_wall_clock(F.col("_s") * F.lit(1_000_000), display_zone)
+    hours = (per_second.groupBy(F.hour(local).alias("hour"), "severity")
+             .agg(F.sum("_n").alias("_n")))
     grid = (raw.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
             .select("hour", F.explode(F.array(*[F.lit(x) for x in levels])).alias("severity")))
     return (grid.join(hours, ["hour", "severity"], "left")
