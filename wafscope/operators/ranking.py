@@ -45,7 +45,14 @@ def top_k_with_share(counts: DataFrame, key: str, k: int = 10,
 
 def top_k_per_group(counts: DataFrame, groups: list[str], key: str, k: int = 10,
                     count: str = COUNT) -> DataFrame:
-    """The k keys with most rows within every group, with rank 1..k."""
+    """The k keys with most rows within every group, with rank 1..k.
+
+    ``counts`` is usually an aggregate keyed on (group, key), shuffled on both.
+    The window then needs the rows clustered by group alone, a second shuffle;
+    it is kept on purpose: a partial ``WindowGroupLimit`` first cuts every
+    task's rows to k per group, so a group holding a third of all keys still
+    sends at most k rows per task instead of landing whole in one task.
+    """
     window = Window.partitionBy(*groups).orderBy(*rank_order(key, count))
     return (counts.withColumn("rank", F.row_number().over(window).cast("int"))
             .where(F.col("rank") <= k))
