@@ -221,3 +221,31 @@ def test_hourly_profile_boundaries(spark, tmp_path):
            if r.num_of_events}
     assert got == {(11, "high"): 1, (12, "high"): 1, (5, "high"): 1, (12, "low"): 1}
     assert hourly_severity_profile(read_events(spark, path)).count() == 96
+
+
+def test_bins_exact_beyond_64_bit_products(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up events spanning two centuries, with a 1000-day period: n * span overflows 64 bits.
+    stamps = ["1900-01-01T00:00:00Z", "2100-12-31T23:59:59.999999Z", "1999-12-31T23:59:59Z",
+              "2026-03-04T10:15:30+03:00", "1970-01-01T00:00:00.000001Z", "1950-06-15T12:00:00Z"]
+    path = folder(spark, tmp_path, events([event(s) for s in stamps]),
+                  meta=meta_with_range("1000"))
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+    def micros(text):
+        value = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+        return (value - epoch) // dt.timedelta(microseconds=1)
+
+    ts = [micros(s) for s in stamps]
+    lo, hi, n = min(ts), max(ts), 4000
+    assert (hi - lo) * n > 2 ** 63
+    expected = {i + 1: min((t - lo) * n // (hi - lo), n - 1) for i, t in enumerate(ts)}
+    got = {r.line_no: r.bin for r in batch.event_bin_assignment(spark, path).collect()}
+    assert got == expected
+    from pyspark.sql import functions as F
+
+    starts = dict(batch.attack_time_bins(spark, path)
+                  .select("bin", F.unix_micros("bin_start")).collect())
+    assert starts[1234] == lo + 1234 * (hi - lo) // n
+    assert starts[n - 1] == lo + (n - 1) * (hi - lo) // n
