@@ -11,7 +11,7 @@ arithmetic on epoch microseconds:
 
 When all events share one instant the span widens by half a second each side.
 Products use 64-bit arithmetic when ``n * (hi - lo)`` fits and 38-digit
-decimals otherwise (periods of more than about fourteen years).
+decimals otherwise (spans of decades to millennia, depending on ``n``).
 """
 
 from __future__ import annotations
@@ -77,10 +77,10 @@ def with_scalars(df: DataFrame, one_row: DataFrame, names: list[str]) -> DataFra
 
 def assign_bins(instants: DataFrame, bounds: DataFrame, *keep: str) -> DataFrame:
     """``bin`` of every row of ``instants`` (column ``t``), plus the ``keep`` columns."""
-    joined = with_scalars(instants, bounds, ["lo", "span", "num_bins", "limit"])
+    bounded = with_scalars(instants, bounds, ["lo", "span", "num_bins", "limit"])
     bin_no = F.least(_mul_div("t - lo", "num_bins", "span", "limit"),
                      F.col("num_bins") - 1).cast("int")
-    return joined.select(bin_no.alias("bin"), *keep)
+    return bounded.select(bin_no.alias("bin"), *keep)
 
 
 def time_bins(bounds: DataFrame) -> DataFrame:
