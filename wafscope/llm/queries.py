@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wafscope.llm import (decontaminate, language_id, mixing, order_minhash, quality_rules, sharding,
-                          site_quality, substring_dedup, warc)
+from wafscope.llm import (backoff_model, decontaminate, language_id, mixing, order_minhash, quality_rules,
+                          sharding, site_quality, substring_dedup, warc)
 from wafscope.session import fresh_work_path
 
 
@@ -96,3 +96,11 @@ def site_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return site_quality.score_quality(
         table(spark, folder, "documents"), table(spark, folder, "labels"), F.col("source"), F.col("lang"),
         (F.col("quality") == 1) & (F.col("toxic") == 0))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a backoff model learnt from six sevenths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _remainder(7) == 2)
+    model = backoff_model.train(docs.where(~F.col("held_out")))
+    return backoff_model.score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

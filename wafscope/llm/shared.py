@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wafscope.session import checkpoint_root
+from wafscope.session import checkpoint_root, fresh_work_path
 
 
 def settled(table: DataFrame) -> DataFrame:
@@ -16,3 +16,10 @@ def settled(table: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(checkpoint_root(table.sparkSession))
     return table.checkpoint()
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write a table as Parquet below the shared checkpoint folder and read it from there."""
+    path = fresh_work_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
