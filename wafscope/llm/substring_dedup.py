@@ -7,7 +7,7 @@ document.  Two passes find those windows without sorting all of them:
 1. Every task counts its windows in a count-min sketch.  The merged sketches
    can only overestimate a count, so a window that repeats is never missed.
 2. The windows estimated to repeat -- a few percent of all -- are grouped
-   exactly, by a 128-bit hash of their words.
+   exactly, by a 96-bit hash of their words.
 
 To keep the sketch small, windows are counted through an anchor: the least of
 the hashes of the eleven-word (for windows of twenty) runs in the window.
@@ -76,19 +76,21 @@ def _sketch(docs: DataFrame, window: int, bits: int) -> np.ndarray:
                 edges = np.flatnonzero(np.diff(part, prepend=-1))
                 for low, high in zip(edges, np.append(edges[1:], len(part))):
                     small = (cells[low:high] & np.uint64(local)).astype(np.uint32)
+                    # The steps between ascending cells are small numbers, which compress well.
+                    steps = [np.diff(x, prepend=np.uint32(0)).tobytes()
+                             for x in (small, small[counts[low:high] > 1])]
                     yield pa.RecordBatch.from_pydict({
                         "part": pa.array([part[low]], pa.int64()),
-                        "cells": pa.array([small.tobytes()], pa.binary()),
-                        "again": pa.array([small[counts[low:high] > 1].tobytes()], pa.binary())})
+                        "cells": pa.array(steps[:1], pa.binary()), "again": pa.array(steps[1:], pa.binary())})
 
     def merge(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, cells, again in zip(*[c.to_pylist() for c in batch.columns]):
                 total = sums.setdefault(part, np.zeros(1 << SLICE_BITS, np.uint8))
-                cells = np.frombuffer(cells, np.uint32)
+                cells, again = (np.cumsum(np.frombuffer(x, np.uint32)) for x in (cells, again))
                 total[cells] = np.minimum(total[cells] + 1, 2)
-                total[np.frombuffer(again, np.uint32)] = 2
+                total[again] = 2
         for part, total in sums.items():
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int64()),
@@ -113,10 +115,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     # About eight cells for each anchor (one word in five), words having six characters.
     bits = int(np.clip(np.ceil(np.log2(max(chars, 1) / 4)), MIN_BITS, MAX_BITS))
     sketch = spark.sparkContext.broadcast(_sketch(docs, window, bits))
-    schema = T.StructType([T.StructField("h1", T.LongType()), T.StructField("h2", T.LongType()),
+    schema = T.StructType([T.StructField("h1", T.LongType()), T.StructField("h2", T.IntegerType()),
                            docs.schema[_ID], T.StructField("start", T.IntegerType()),
-                           T.StructField("n", T.IntegerType()),
-                           T.StructField("known", T.BooleanType())])
+                           T.StructField("n", T.IntegerType())])
 
     def repeated(anchors: np.ndarray) -> np.ndarray:
         hit = anchors != 0
@@ -150,16 +151,17 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             # Runs of windows known to start earlier in this piece need one row.
             joined = known & np.append(False, known[:-1] & (np.diff(at) == 1) & (np.diff(doc) == 0))
             keep = np.flatnonzero(~joined)
-            n = np.diff(np.append(keep, len(at)))
+            n = np.where(known[keep], np.diff(np.append(keep, len(at))), 0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(h1[keep].view(np.int64)), pa.array(h2[keep].view(np.int64)),
+                [pa.array(h1[keep].view(np.int64)), pa.array(h2[keep].astype(np.int32)),
                  piece.column(0).take(pa.array(doc[keep])), pa.array(start[keep].astype(np.int32)),
-                 pa.array(n.astype(np.int32)), pa.array(known[keep])], names=schema.names)
+                 pa.array(n.astype(np.int32))], names=schema.names)
 
     found = docs.select(_ID, "text").mapInArrow(candidates, schema)
-    place = Window.partitionBy("h1", "h2", F.when(F.col("known"), F.col("start"))).orderBy(_ID, "start")
-    return (found.withColumn("place", F.rank().over(place))
-            .where(F.col("known") | (F.col("place") > 1)).select(_ID, "start", "n"))
+    # n is 0 for a window that is still to be compared with those of other pieces.
+    place = Window.partitionBy("h1", "h2").orderBy(_ID, "start")
+    return (found.withColumn("place", F.rank().over(place)).where("n > 0 or place > 1")
+            .select(_ID, "start", F.greatest("n", F.lit(1)).alias("n")))
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
