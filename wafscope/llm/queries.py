@@ -102,5 +102,5 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document under a backoff model learnt from six sevenths of them."""
     docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _remainder(7) == 2)
     model = backoff_model.train(docs.where(~F.col("held_out")))
-    return backoff_model.score_texts(docs, model).select(
+    return backoff_model.score_texts(docs, model, learnt=~F.col("held_out")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
