@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wafscope.llm.shared import stored
+
 TEMPERATURE = 0.7    # shares in proportion to size ** TEMPERATURE, if no weights are given
 _PART = 8.0          # greater means are drawn as a sum of draws with a mean of at most this
 _TERMS = 60          # counts above it have a probability below 2**-53 at that mean
@@ -53,7 +55,8 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None,
         weight = F.when(F.col("source").isNotNull(), weight).otherwise(0.0)
     sums = sizes.agg(F.sum(weight).alias("weight"), F.sum("size").alias("size")).first()
     scale = (total or sums["size"] or 0) / (sums["weight"] or 1.0)
-    return sizes.select("source", "size", (weight * scale / F.col("size")).alias("rate"))
+    # Once the table is written its size is known, and Spark sends it to the documents if it is small.
+    return stored(sizes.select("source", "size", (weight * scale / F.col("size")).alias("rate")), "rates")
 
 
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, doc_id: str = "doc_id",
