@@ -13,7 +13,7 @@ from tables import events, write_exports
 
 from wafscope.operators.counts import user_agent_stats
 from wafscope.operators.events import typed_events
-from wafscope.plans import merge
+from wafscope.plans import merge, store
 from wafscope.plans.export import export_user_agent_stats, read_user_agent_export
 from wafscope.plans.report import read_report_table, report_tables, write_report
 from wafscope.sources import csv_exports
@@ -33,7 +33,7 @@ def test_user_agent_export_bytes(spark, tmp_path):
                       key=lambda t: (t[0].encode(), t[1].encode()))
     assert [(r.EVENT_ID, r.CLIENT_USERAGENT) for r in returned] == expected
     assert [r.seq for r in returned] == list(range(1, len(expected) + 1))
-    text = b"".join(open(p, "rb").read() for p in sorted(glob.glob(f"{out}/part-*.csv")))
+    text = b"".join(open(p, "rb").read() for p in sorted(glob.glob(f"{out}/part-*.txt")))
     lines = text.split(b"\r\n")
     assert lines[0] == b"EVENT_ID;CLIENT_USERAGENT;count"
     body = [line for line in lines if line and line != lines[0]]
@@ -97,8 +97,8 @@ def test_report_rerun_replaces_and_failure_leaves_nothing(spark, tmp_path):
         F.raise_error(F.lit("made-up failure")).alias("boom"))
     with pytest.raises(Exception):
         write_report(spark, tables, out)
-    assert sorted(n for n in os.listdir(out) if not n.startswith(".")) == [
-        "_commits", "v=000000000001"]
+    committed = os.path.basename(store.version_path(spark, out, 1))
+    assert sorted(n for n in os.listdir(out) if not n.startswith(".")) == ["_commits", committed]
     assert read_report_table(spark, out, "severity_counts").count() == 1
     second = dict(write_report(spark, report_tables(*_exports(spark, src)), out).collect())
     assert second == first
@@ -181,7 +181,7 @@ def test_merges_across_compactions(spark, tmp_path):
 def test_export_part_files_in_row_order(spark, tmp_path):
     out = str(tmp_path / "export")
     returned = export_user_agent_stats(read_events(spark, data_dir("sf0.01")), out)
-    parts = sorted(glob.glob(f"{out}/part-*.csv"))
+    parts = sorted(glob.glob(f"{out}/part-*.txt"))
     assert len(parts) > 1
     rows = []
     for part in parts:

@@ -55,7 +55,8 @@ def test_sections_survive_restart(spark, tmp_path):
 
 def test_replayed_batch_is_not_applied_twice(spark, tmp_path):
     root = str(tmp_path / "totals")
-    apply = streams._store_updates(root, ["k"])
+    (tmp_path / "metadata").write_text('{"id":"made-up-stream"}')  # as a stream's checkpoint has it
+    apply = streams._store_updates(root, ["k"], str(tmp_path))
     updates = spark.createDataFrame([("a", 2), ("b", 1)], "k string, n bigint")
     apply(updates, 0)
     apply(spark.createDataFrame([("a", 5)], "k string, n bigint"), 1)

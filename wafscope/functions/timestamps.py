@@ -39,8 +39,17 @@ def iso_instant(text: Column | str, source_zone: str = "UTC") -> Column:
     parse.  The patterns are literals, so Spark builds each formatter once per
     task.  Text without an offset is wall-clock time in ``source_zone`` (UTC
     by default: the text is parsed with 'Z' appended), never the session's.
+    Digits of the second beyond the ninth are cut off; only texts that have
+    them are parsed a second time.
     """
     text = F.col(text) if isinstance(text, str) else text
+    cut = F.regexp_replace(text, r"(\.[0-9]{9})[0-9]+", "$1")
+    return F.coalesce(_instant(text, source_zone),
+                      F.when(text.rlike(r"\.[0-9]{10}"), _instant(cut, source_zone)))
+
+
+def _instant(text: Column, source_zone: str) -> Column:
+    """The instant of a text with at most nine digits after the second."""
     extended = _char(text, 5) == F.lit("-")
     sign = F.lit("+"), F.lit("-")
     colon_offset = (_char(text, -1) == F.lit("Z")) | (
@@ -90,6 +99,13 @@ def utc_wall_clock(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
 
 
+def utc_text(text: Column | str, source_zone: str) -> Column:
+    """An event time as ISO-8601 text in UTC; unreadable text stays as it is."""
+    text = F.col(text) if isinstance(text, str) else text
+    wall_clock = utc_wall_clock(F.unix_micros(iso_instant(text, source_zone))).cast("string")
+    return F.coalesce(F.concat(F.translate(wall_clock, " ", "T"), F.lit("Z")), text)
+
+
 def local_wall_clock(micros: Column, zone: str) -> Column:
     """Wall-clock time in ``zone`` at an epoch-microsecond instant."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(micros))
@@ -112,8 +128,7 @@ def period_local_date(text: Column | str) -> Column:
 def strict_int(text: Column | str, what: str) -> Column:
     """A decimal integer with optional surrounding white space; other text fails the job."""
     text = F.col(text) if isinstance(text, str) else text
-    trimmed = F.trim(text)
-    value = F.when(trimmed.rlike(r"^[+-]?[0-9]{1,9}$"), trimmed.cast("int"))
+    value = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)\s*$", 1).try_cast("int")
     return F.coalesce(value, F.raise_error(F.concat(F.lit(f"unreadable {what}: '"),
                                                     F.coalesce(text, F.lit("<null>")),
                                                     F.lit("'"))))

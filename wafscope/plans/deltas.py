@@ -41,17 +41,20 @@ def _history(spark: SparkSession, root: str) -> list[tuple[int, dict]]:
     return list(reversed(history))
 
 
-def _write(spark: SparkSession, root: str, df: DataFrame, info: dict) -> int:
-    previous = store.latest_version(spark, root)
-    version = 1 if previous is None else previous + 1
-    folder = store.version_path(root, version)
+def _write(spark: SparkSession, root: str, df: DataFrame, info: dict,
+           version: int | None = None) -> int:
+    """Write and commit ``df`` as the given version, or as the next free one."""
+    folder = store.new_folder(root)
+    info = {**info, "schema": df.schema.json()}
     try:
         df.write.mode("errorifexists").parquet(folder)
-        store.commit(spark, root, version, {**info, "schema": df.schema.json()})
+        if version is None:
+            return store.commit_next(spark, root, folder, info)
+        store.commit(spark, root, version, folder, info)
+        return version
     except BaseException:
         store.remove_own(spark, folder)
         raise
-    return version
 
 
 def last_info(spark: SparkSession, root: str) -> dict:
@@ -79,7 +82,7 @@ def read(spark: SparkSession, root: str) -> DataFrame:
     parts = None
     for version, info in history:
         schema = T.StructType.fromJson(json.loads(info["schema"]))
-        part = (spark.read.schema(schema).parquet(store.version_path(root, version))
+        part = (spark.read.schema(schema).parquet(store.version_path(spark, root, version))
                 .withColumn(_VERSION, F.lit(version)))
         parts = part if parts is None else parts.unionByName(part)
     if len(history) == 1 and history[0][1].get("kind") == "base":
@@ -88,10 +91,14 @@ def read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append(spark: SparkSession, root: str, delta: DataFrame, keys: list[str], rule: str,
-           info: dict | None = None, compact_every: int = COMPACT_EVERY) -> int:
-    """Commit ``delta`` as a new version; fold the deltas into a base when there are many."""
+           info: dict | None = None, compact_every: int = COMPACT_EVERY,
+           version: int | None = None) -> int:
+    """Commit ``delta`` as a new version; fold the deltas into a base when there are many.
+
+    With ``version``, it is committed as that one or not at all (``store.VersionTaken``).
+    """
     info = {**(info or {}), "keys": list(keys), "rule": rule}
-    version = _write(spark, root, delta, {**info, "kind": "delta"})
+    version = _write(spark, root, delta, {**info, "kind": "delta"}, version)
     history = _history(spark, root)
     deltas = sum(1 for _, i in history if i.get("kind") == "delta")
     if deltas >= compact_every:
@@ -100,6 +107,14 @@ def append(spark: SparkSession, root: str, delta: DataFrame, keys: list[str], ru
 
 
 def compact(spark: SparkSession, root: str) -> int:
-    """Write the combined table as a new base version (same keys, rule and info)."""
-    info = {k: v for k, v in last_info(spark, root).items() if k not in ("kind", "schema")}
-    return _write(spark, root, read(spark, root), {**info, "kind": "base"})
+    """Write the combined table as a new base version (same keys, rule and info).
+
+    A base must directly follow what it combines.  If another writer commits
+    meanwhile, the base is given up and a later compaction does the work.
+    """
+    latest = store.latest_version(spark, root)
+    info = {k: v for k, v in last_info(spark, root).items() if k not in ("kind", "schema", "folder")}
+    try:
+        return _write(spark, root, read(spark, root), {**info, "kind": "base"}, latest + 1)
+    except store.VersionTaken:
+        return store.latest_version(spark, root)

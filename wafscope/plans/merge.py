@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wafscope.plans import deltas
+from wafscope.plans import deltas, store
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:
@@ -49,9 +49,14 @@ def merge_batch_counts(spark: SparkSession, root: str, counts: DataFrame, keys:
 
     Returns the new version, or None when the batch was merged before.
     """
-    done = merged_batches(spark, root)
-    if batch_id in done:
-        return None
     delta = counts.groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
-    return deltas.append(spark, root, delta, keys, "sum", {"batches": done + [batch_id]},
-                         compact_every=compact_every)
+    while True:
+        following = (store.latest_version(spark, root) or 0) + 1
+        done = merged_batches(spark, root)
+        if batch_id in done:
+            return None
+        try:
+            return deltas.append(spark, root, delta, keys, "sum", {"batches": done + [batch_id]},
+                                 compact_every=compact_every, version=following)
+        except store.VersionTaken:
+            continue  # another batch was merged meanwhile; its id must stay in the list

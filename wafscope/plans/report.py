@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wafscope.functions.timestamps import utc_text
 from wafscope.operators import counts, period, policy, ranking, timeline
 from wafscope.plans import store
 from wafscope.plans.export import export_user_agent_stats
@@ -46,9 +47,7 @@ def report_tables(events: DataFrame, meta: DataFrame, protectors: DataFrame,
 def write_report(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
                  parallelism: int = 8) -> DataFrame:
     """Write all tables as one new report version; returns ``(table_name, num_rows)``."""
-    previous = store.latest_version(spark, out_dir)
-    version = 1 if previous is None else previous + 1
-    staging = store.version_path(out_dir, version)
+    staging = store.new_folder(out_dir)
 
     def write(item):
         name, df = item
@@ -59,7 +58,7 @@ def write_report(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             written = dict(pool.map(write, tables.items()))
-        store.commit(spark, out_dir, version, {"tables": written})
+        store.commit_next(spark, out_dir, staging, {"tables": written})
     except BaseException:
         store.remove_own(spark, staging)
         raise
@@ -72,7 +71,7 @@ def read_report_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame
     version = store.latest_version(spark, out_dir)
     if version is None:
         raise FileNotFoundError(f"no committed report in {out_dir}")
-    return spark.read.parquet(f"{store.version_path(out_dir, version)}/{name}")
+    return spark.read.parquet(f"{store.version_path(spark, out_dir, version)}/{name}")
 
 
 def report_row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -86,16 +85,25 @@ def report_row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_csv_report_exports(spark: SparkSession, events: str, meta: str, protectors: str,
-                            rules: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+                            rules: str, multi_line: bool = False, encoding: str = "UTF-8",
+                            source_zone: str = "UTC"
+                            ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """The four CSV exports as raw text tables with the canonical column names.
 
     Columns are bound by header name; exports without a line column are
-    numbered in file order.
+    numbered in file order.  ``multi_line`` reads line breaks inside quoted
+    event fields (the other exports always may have them), at the price of one
+    task per event file.  Event times without an offset are wall-clock times in
+    ``source_zone``.
     """
-    def raw(path, header):
-        return csv_exports.bind_by_header(csv_exports.read_csv_text(spark, path), header)
-
-    return (raw(events, csv_exports.EVENT_HEADER), raw(meta, csv_exports.META_HEADER),
+    def raw(path, header, multi_line=True):
+        return csv_exports.bind_by_header(
+            csv_exports.read_csv_text(spark, path, multi_line, encoding), header)
+
+    table = raw(events, csv_exports.EVENT_HEADER, multi_line)
+    if source_zone.upper() != "UTC":
+        table = table.withColumn("ts", utc_text("ts", source_zone))
+    return (table, raw(meta, csv_exports.META_HEADER),
             raw(protectors, csv_exports.PROTECTOR_HEADER), raw(rules, csv_exports.RULE_HEADER))
 
 

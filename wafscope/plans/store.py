@@ -1,12 +1,13 @@
 """Versioned output folders with an append-only commit log.
 
 A job that writes several tables, or rewrites a stored table, writes a new
-version folder ``<root>/v=<version>/<table>`` with Spark's ordinary writers and
-then creates one marker file ``<root>/_commits/<version>``.  Readers take the
-highest committed version, so a failed or interrupted run -- which never
-writes its marker -- is never seen, and a rerun replaces earlier output as a
-whole.  Markers are created with create-if-absent, so two concurrent writers
-of the same version cannot both commit.
+folder of its own, ``<root>/data-<random>``, with Spark's ordinary writers and
+then adds one marker file ``<root>/_commits/<version>`` that names the folder.
+Readers take the highest committed version, so a failed or interrupted run --
+which never adds its marker -- is never seen, and a rerun replaces earlier
+output as a whole.  A marker is written under another name and then renamed
+without overwriting: it is complete when it appears, and of two writers of the
+same version one gets :class:`VersionTaken` and may commit as a later one.
 
 File-system calls go through Hadoop's ``FileSystem`` (the same layer Spark
 uses), so the root may be on HDFS, an object store or a local disk.
@@ -15,6 +16,7 @@ uses), so the root may be on HDFS, an object store or a local disk.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -53,26 +55,66 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return versions[-1] if versions else None
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root}/v={version:012d}"
+class VersionTaken(Exception):
+    """Another writer has committed this version."""
 
 
-def read_commit(spark: SparkSession, root: str, version: int) -> dict:
-    fs, hpath = _path(spark, f"{root}/{COMMITS}/{version:012d}")
+def new_folder(root: str) -> str:
+    """A folder name that no other run uses."""
+    return f"{root}/data-{uuid.uuid4().hex}"
+
+
+def version_path(spark: SparkSession, root: str, version: int) -> str:
+    """The folder of a committed version."""
+    return f"{root}/{read_commit(spark, root, version)['folder']}"
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The first JSON object in a small text file."""
+    fs, hpath = _path(spark, path)
     stream = fs.open(hpath)
+    jvm = spark.sparkContext._jvm
     try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         return json.loads(reader.readLine())
     finally:
         stream.close()
 
 
-def commit(spark: SparkSession, root: str, version: int, info: dict) -> None:
-    """Make ``version`` visible; fails if another writer committed it first."""
-    fs, hpath = _path(spark, f"{root}/{COMMITS}/{version:012d}")
-    stream = fs.create(hpath, False)
+def read_commit(spark: SparkSession, root: str, version: int) -> dict:
+    return read_json(spark, f"{root}/{COMMITS}/{version:012d}")
+
+
+def commit(spark: SparkSession, root: str, version: int, folder: str, info: dict) -> None:
+    """Make ``folder`` visible as ``version``; fails if another writer committed it first."""
+    context, jvm = spark.sparkContext, spark.sparkContext._jvm
+    fs, written = _path(spark, f"{root}/{COMMITS}/.{uuid.uuid4().hex}")
+    marker = jvm.org.apache.hadoop.fs.Path(f"{root}/{COMMITS}/{version:012d}")
+    stream = fs.create(written, False)
     try:
-        stream.write(bytearray(json.dumps(info, sort_keys=True).encode("utf-8")))
+        text = json.dumps({**info, "folder": folder.rsplit("/", 1)[-1]}, sort_keys=True)
+        stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), context._jsc.hadoopConfiguration())
+    no_options = context._gateway.new_array(
+        getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(written, marker, no_options)
+    except Exception as error:
+        fs.delete(written, False)
+        if fs.exists(marker):
+            raise VersionTaken(version) from error
+        raise
+
+
+def commit_next(spark: SparkSession, root: str, folder: str, info: dict) -> int:
+    """Make ``folder`` visible as the next free version and return that."""
+    while True:
+        version = (latest_version(spark, root) or 0) + 1
+        try:
+            commit(spark, root, version, folder, info)
+            return version
+        except VersionTaken:
+            continue

@@ -6,8 +6,10 @@ field is read as text (no schema inference) and columns are picked by their
 header name, so reordered or extra columns do not matter.  Spark reads an
 empty field as null; text fields are turned back into ''.  Nothing is trimmed.
 
+A row that ends early has blank fields after its end.
+
 Quoted line breaks need ``multi_line=True``, which makes a file unsplittable,
-so it is off by default.
+so it is off by default for events and always on for the small exports.
 
 Every loader takes an optional ``transform``: a DataFrame -> DataFrame
 function applied to the bound text columns before they are typed (for
@@ -60,7 +62,7 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False,
             .option("multiLine", str(multi_line).lower())
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
-            .option("mode", "FAILFAST")
+            .option("mode", "PERMISSIVE")
             .option("encoding", encoding)
             .csv(path))
 
@@ -116,7 +118,7 @@ def load_events_csv(spark: SparkSession, path: str, multi_line: bool = False,
 def load_meta_csv(spark: SparkSession, path: str,
                   transform: Transform | None = None) -> DataFrame:
     """The report-parameter export with typed period fields; no data rows is an error."""
-    bound = _apply(bind_by_header(read_csv_text(spark, path), META_HEADER), transform)
+    bound = _apply(bind_by_header(read_csv_text(spark, path, multi_line=True), META_HEADER), transform)
     # A filter, so the check cannot be pruned away: it raises on an empty export.
     guard = bound.agg(F.when(F.count(F.lit(1)) == 0,
                              F.raise_error(F.lit("the meta export has no data rows")))
@@ -127,7 +129,7 @@ def load_meta_csv(spark: SparkSession, path: str,
 def load_protectors_csv(spark: SparkSession, path: str,
                         transform: Transform | None = None) -> DataFrame:
     """The module export with normalised keys and strict flags."""
-    bound = _apply(bind_by_header(read_csv_text(spark, path), PROTECTOR_HEADER), transform)
+    bound = _apply(bind_by_header(read_csv_text(spark, path, multi_line=True), PROTECTOR_HEADER), transform)
     return bound.select("line_no", normalise_key("nickname").alias("nickname"), "name",
                         strict_flag("enabled").alias("enabled"))
 
@@ -135,7 +137,7 @@ def load_protectors_csv(spark: SparkSession, path: str,
 def load_rules_csv(spark: SparkSession, path: str, labels: dict[str, str] | None = None,
                    transform: Transform | None = None) -> DataFrame:
     """The rule export with normalised keys, strict flags and mode labels."""
-    bound = _apply(bind_by_header(read_csv_text(spark, path), RULE_HEADER), transform)
+    bound = _apply(bind_by_header(read_csv_text(spark, path, multi_line=True), RULE_HEADER), transform)
     return bound.select("line_no", normalise_key("protector").alias("protector"), "name",
                         strict_flag("enabled").alias("enabled"), "mode",
                         mode_label("mode", labels).alias("mode_label"))

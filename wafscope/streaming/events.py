@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wafscope.operators.events import typed_events
-from wafscope.plans import deltas
+from wafscope.plans import deltas, store
 
 RAW_EVENT_SCHEMA = ("line_no bigint, ts string, attack_type string, severity string, "
                     "client_ip string, country string, browser string, user_agent string")
@@ -56,9 +56,12 @@ def start_ingest(events: DataFrame, target: str, checkpoint: str,
     return _with_trigger(writer, available_now, interval).start()
 
 
-def _store_updates(root: str, keys: list[str]):
+def _store_updates(root: str, keys: list[str], checkpoint: str):
     """``foreachBatch`` function: append the changed totals, once per batch id.
 
+    Batch ids count from 0 for each checkpoint, so the stream's own id is
+    stored with them; another stream writing to the same table is an error.
+
     Update mode emits the new totals of the keys a micro-batch changed; they
     are appended as a delta whose rows replace older rows of the same keys
     when the table is read (see :mod:`wafscope.plans.deltas`).
@@ -66,9 +69,12 @@ def _store_updates(root: str, keys: list[str]):
 
     def apply(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        if deltas.last_info(spark, root).get("batch_id", -1) >= batch_id:
+        stream, last = store.read_json(spark, f"{checkpoint}/metadata")["id"], deltas.last_info(spark, root)
+        if last and last.get("stream") != stream:
+            raise ValueError(f"{root} holds the totals of another stream (new checkpoint {checkpoint}?)")
+        if last.get("batch_id", -1) >= batch_id:
             return  # a replay of a batch already stored
-        deltas.append(spark, root, updates, keys, "latest", {"batch_id": batch_id})
+        deltas.append(spark, root, updates, keys, "latest", {"batch_id": batch_id, "stream": stream})
 
     return apply
 
@@ -82,7 +88,7 @@ def start_running_aggregate(events: DataFrame, keys: list[Column | str], aggs: l
     writer = (grouped.writeStream
               .outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_store_updates(root, key_names)))
+              .foreachBatch(_store_updates(root, key_names, checkpoint)))
     return _with_trigger(writer, available_now, interval).start()
 
 
