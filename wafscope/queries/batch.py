@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafscope.functions import SEVERITY_LEVELS
-from wafscope.operators import counts, events, period, policy, ranking, sketches, timeline
-from wafscope.sources.exports import read_events, read_meta, read_protectors, read_rules
+from wafscope.operators import counts, events, history, period, policy, ranking, sketches, timeline
+from wafscope.sources.exports import read_events, read_export, read_meta, read_protectors, read_rules
 
 # ---------------------------------------------------------------- validation
 
@@ -257,6 +257,19 @@ def hourly_severity_profile(spark: SparkSession, folder: str,
     """Events per hour of day in the display zone and severity level: the attack rhythm."""
     return timeline.hourly_severity_profile(read_events(spark, folder), display_zone)
 
+
+def new_attackers(spark: SparkSession, folder: str) -> DataFrame:
+    """Client addresses of the current export, first seen or known from earlier ones."""
+    return history.new_attackers(read_events(spark, folder), read_export(spark, folder, "waf_events_past"))
+
+
+def attack_history(spark: SparkSession, folder: str,
+                   display_zone: str = events.DEFAULT_DISPLAY_ZONE) -> DataFrame:
+    """Events per day and severity over all exports, repeated ones counted once."""
+    return history.attack_history(read_events(spark, folder),
+                                  read_export(spark, folder, "waf_events_past"), display_zone)
+
+
 # ------------------------------------------------------------------- meta
 
 
