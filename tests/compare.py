@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("waf_events", "webapp_meta", "protectors", "protector_rules")
+TABLES = ("waf_events", "waf_events_past", "webapp_meta", "protectors", "protector_rules")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

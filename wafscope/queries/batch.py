@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafscope.functions import SEVERITY_LEVELS
-from wafscope.operators import counts, events, history, period, policy, ranking, sketches, timeline
+from wafscope.operators import clients, counts, events, history, period, policy, ranking, sketches, timeline
 from wafscope.sources.exports import read_events, read_export, read_meta, read_protectors, read_rules
 
 # ---------------------------------------------------------------- validation
@@ -270,6 +270,21 @@ def attack_history(spark: SparkSession, folder: str,
                                   read_export(spark, folder, "waf_events_past"), display_zone)
 
 
+def report_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per severity, type, address, country and browser against the preceding export."""
+    return history.report_changes(read_events(spark, folder), read_export(spark, folder, "waf_events_past"))
+
+
+def attack_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's events joined into runs without a pause of over 30 minutes."""
+    return clients.attack_sessions(read_events(spark, folder))
+
+
+def client_peak_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Most events of each client within any minute, to set the limit of a rate-limiting module."""
+    return clients.client_peak_rates(read_events(spark, folder))
+
+
 # ------------------------------------------------------------------- meta
 
 
