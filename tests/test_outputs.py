@@ -240,3 +240,23 @@ def test_report_from_csv_exports_equals_parquet_report(spark, tmp_path):
                 "nickname", "enabled", F.to_json("rules"))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert read_user_agent_export(spark, str(tmp_path / "ua")).count() == counts["user_agent_stats"]
+
+
+def test_rows_are_numbered_across_files_and_splits(spark, tmp_path):
+    """Rows of exports without a line column follow file order, however the files are cut and packed."""
+    number = 0
+    for file, rows in enumerate((40, 900, 300)):
+        lines = [f'true,module,"rule {number + i}",block' for i in range(rows)]
+        (tmp_path / f"{file}.csv").write_text("\n".join(["enabled,protector,name,mode", *lines]) + "\n")
+        number += rows
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        raw = csv_exports.read_csv_text(spark, str(tmp_path))
+        assert raw.rdd.getNumPartitions() > 3
+        rows = csv_exports.bind_by_header(raw, csv_exports.RULE_HEADER)
+        assert "rangepartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+        found = {r["line_no"]: r["name"] for r in rows.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {i + 1: f"rule {i}" for i in range(number)}

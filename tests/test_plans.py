@@ -37,3 +37,10 @@ def test_no_python_in_exact_queries(spark, name):
     text = plan(getattr(batch, name)(spark, data_dir("sf0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in text
+
+
+@pytest.mark.parametrize("name", ["attack_dynamics", "attack_type_dynamics"])
+def test_timelines_parse_no_time_in_a_filter(spark, name):
+    conditions = [line for line in plan(getattr(batch, name)(spark, data_dir("sf0.001"))).splitlines()
+                  if "Filter " in line]
+    assert not [line for line in conditions if "gettimestamp" in line.lower()]

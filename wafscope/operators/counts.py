@@ -84,10 +84,15 @@ def attack_type_severity(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_event_rows(raw: DataFrame) -> DataFrame:
-    """Groups of events equal in every field but ``line_no`` (null equals null, not '')."""
+    """Groups of events equal in every field but ``line_no`` (null equals null, not '').
+
+    Rows are compared by a SHA-256 digest of all fields, each written with its
+    length, so the shuffle carries no texts.
+    """
     fields = ["ts", "attack_type", "severity", "client_ip", "country", "browser",
               "user_agent"]
-    return (raw.groupBy(*fields)
+    written = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in fields]
+    return (raw.groupBy(F.unhex(F.sha2(F.concat(*written), 256)).alias("_row"))
             .agg(F.min("line_no").alias("first_line_no"),
                  F.count(F.lit(1)).alias("num_rows"))
             .where(F.col("num_rows") >= 2)

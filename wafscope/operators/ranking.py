@@ -15,11 +15,11 @@ point (Spark compares strings as UTF-8 bytes, which is code-point order).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wafscope.operators.counts import type_severity_pairs
+from wafscope.session import staged
 
 COUNT = "num_of_events"
 _ROW_ID_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
@@ -68,26 +68,20 @@ def ordered_index(df: DataFrame, order: list[Column], name: str = "seq",
                   num_partitions: int | None = None) -> DataFrame:
     """Number all rows 1..N in ``order`` without collecting them into one partition.
 
-    The rows are range-partitioned into a fixed number of partitions and
-    sorted within each.  A row's position inside its partition comes from
+    The rows are range-partitioned, sorted within each partition and written
+    to the shared checkpoint folder, each with its partition and position from
     ``monotonically_increasing_id`` (partition index in the high bits, position
-    in the low 33); the per-partition row counts -- one row per partition, a
+    in the low 33).  The per-partition row counts -- one row per partition, a
     size we choose, so broadcasting them is safe -- give each partition its
-    starting offset.  The tagged rows are persisted (memory, then executor
-    disk) so both uses read one materialisation of the range shuffle; a lost
-    block is recomputed from that same shuffle and its fixed range bounds,
-    giving the same rows in the same order, so the numbering survives executor
-    loss.  ``order`` must make the order total (include a unique key).  The
-    result keeps the range partitioning and the sort, so it can be written out
-    in order.  The persisted rows are released by ``spark.catalog.clearCache()``
-    or when the session ends.
+    starting offset.  The positions are written down, so the numbering
+    survives executor loss.  ``order`` must make the order total (include a
+    unique key).  The result itself comes in no order.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(parts, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_row_id", F.monotonically_increasing_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    tagged = staged(df.repartitionByRange(parts, *order)
+                    .sortWithinPartitions(*order)
+                    .withColumn("_row_id", F.monotonically_increasing_id()), "ordered")
     part = F.shiftright(F.col("_row_id"), _ROW_ID_BITS)
     position = F.col("_row_id").bitwiseAND(F.lit((1 << _ROW_ID_BITS) - 1))
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
@@ -117,52 +111,39 @@ def _type_summary(pairs: DataFrame) -> DataFrame:
         F.max_by("severity", "first_line_no").alias("severity"))
 
 
-def _ranked_types(per_type: DataFrame) -> DataFrame:
-    """Every attack type with ``rank`` by rows, numbered without a single partition."""
-    return ordered_index(per_type, rank_order("attack_type"), "rank")
-
-
 def attacks_by_type(raw: DataFrame, k: int = 10) -> DataFrame:
     """The k leading attack types with their severity label, plus an ``Others`` row.
 
     ``Others`` (rank k + 1, severity ``INFO``, ``is_others`` true) exists only
-    with more than k types and folds all unlisted types.  The events are read
-    once: every later step works on one row per type.
+    with more than k types and folds all unlisted types.
     """
-    return attacks_by_type_from_pairs(type_severity_pairs(raw), k)
+    return _with_others(type_severity_pairs(raw), raw.agg(F.count(F.lit(1))), k)
 
 
 def attacks_by_type_from_pairs(pairs: DataFrame, k: int = 10) -> DataFrame:
-    """:func:`attacks_by_type` from (attack_type, severity, first_line_no, num_rows).
+    """:func:`attacks_by_type` from (attack_type, severity, first_line_no, num_rows)."""
+    return _with_others(pairs, pairs.agg(F.coalesce(F.sum("num_rows"), F.lit(0))), k)
 
-    Types ranked past k share one bucket, so a single aggregate yields the k
-    listed rows and the ``Others`` row together.
-    """
-    ranked = _ranked_types(_type_summary(pairs))
-    bucket = F.least(F.col("rank"), F.lit(k + 1))
-    folded = ranked.groupBy(bucket.alias("rank")).agg(
-        F.sum(COUNT).alias(COUNT),
-        F.max("attack_type").alias("_type"),
-        F.max("severity").alias("_severity"))
-    others = F.col("rank") > k
-    return folded.select(
-        F.col("rank").cast("int").alias("rank"),
-        F.when(others, F.lit("Others")).otherwise(F.col("_type")).alias("attack_type"),
-        F.col(COUNT).cast("bigint").alias(COUNT),
-        F.when(others, F.lit("INFO")).otherwise(F.upper("_severity")).alias("severity"),
-        others.alias("is_others"))
+
+def _with_others(pairs: DataFrame, total: DataFrame, k: int) -> DataFrame:
+    """The k leading types and, from the ``total`` row count, what the others add up to."""
+    order = rank_order("attack_type")
+    top = _type_summary(pairs).orderBy(*order).limit(k).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "attack_type", COUNT,
+        F.upper("severity").alias("severity"), F.lit(False).alias("is_others"))
+    listed = top.agg(F.collect_list(F.struct(*top.columns)).alias("listed"),  # at most k rows
+                     F.coalesce(F.sum(COUNT), F.lit(0)).alias("n"))
+    others = F.struct(F.lit(k + 1).alias("rank"), F.lit("Others").alias("attack_type"),
+                      (total.scalar() - F.col("n")).cast("bigint").alias(COUNT),
+                      F.lit("INFO").alias("severity"), F.lit(True).alias("is_others"))
+    return listed.select(F.inline(F.concat("listed", F.array(others)))).where(F.col(COUNT) > 0)
 
 
 def attack_type_remainder(raw: DataFrame, k: int = 10) -> DataFrame:
     """One row: number of types, rows of the top k, rows of the rest, whether Others shows."""
-    ranked = _ranked_types(attack_type_counts(raw))
-    listed = F.col("rank") <= k
-    totals = ranked.agg(
-        F.count(F.lit(1)).alias("num_types"),
-        F.coalesce(F.sum(F.when(listed, F.col(COUNT))), F.lit(0)).alias("top_events"),
-        F.coalesce(F.sum(F.when(~listed, F.col(COUNT))), F.lit(0)).alias("remainder"))
-    return totals.select(
-        F.col("num_types").cast("bigint").alias("num_types"),
-        F.col("top_events").cast("bigint").alias("top_events"),
-        F.col("remainder").cast("bigint").alias("remainder"),
+    counts = attack_type_counts(raw)
+    top = counts.orderBy(*rank_order("attack_type")).limit(k).agg(F.coalesce(F.sum(COUNT), F.lit(0)))
+    totals = counts.agg(F.count(F.lit(1)).alias("num_types"), F.coalesce(F.sum(COUNT), F.lit(0)).alias("_all"))
+    return totals.withColumn("top_events", top.scalar()).select(
+        "num_types", "top_events", (F.col("_all") - F.col("top_events")).alias("remainder"),
         (F.col("num_types") > k).alias("has_others"))

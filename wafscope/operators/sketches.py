@@ -26,7 +26,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,23 +41,16 @@ def capacity_for(error: float) -> int:
 
 
 def _summary_schema(df: DataFrame, keys: list[str]) -> T.StructType:
-    # Keys are nullable: the row carrying a task's row count has no key.
     fields = [T.StructField(k, df.schema[k].dataType, True) for k in keys]
-    return T.StructType(fields + [T.StructField("_count", T.LongType(), False),
-                                  T.StructField("_rows", T.LongType(), False),
-                                  T.StructField("_marker", T.BooleanType(), False)])
+    return T.StructType(fields + [T.StructField("_count", T.LongType(), False)])
 
 
 def _misra_gries(keys: list[str], capacity: int):
     """Per-task summariser for ``mapInPandas``."""
 
     def summarise(batches):
-        import pandas as pd
-
         summary = None
-        rows = 0
         for batch in batches:
-            rows += len(batch)
             if batch.empty:
                 continue
             counts = batch.groupby(keys, dropna=False, sort=False).size()
@@ -69,42 +61,19 @@ def _misra_gries(keys: list[str], capacity: int):
         if summary is not None and len(summary):
             out = summary.rename("_count").reset_index()
             out["_count"] = out["_count"].astype("int64")
-            out["_rows"] = 0
-            out["_marker"] = False
-            yield out[keys + ["_count", "_rows", "_marker"]]
-        marker = {k: [None] for k in keys}
-        marker.update({"_count": [0], "_rows": [rows], "_marker": [True]})
-        yield pd.DataFrame(marker)
+            yield out[keys + ["_count"]]
 
     return summarise
 
 
-def merged_summary(df: DataFrame, keys: list[str], error: float) -> DataFrame:
-    """Estimated counts per key (``est_events``) plus ``total``, the row count.
-
-    Keys absent from every task summary are absent here; a key's estimate is
-    never above its true count and at most ``error * total`` below it.
-    """
-    capacity = capacity_for(error)
-    # At most `capacity` rows per task, read twice below: persisted so the
-    # summarising pass over the events runs once.
-    summaries = (df.select(*keys).mapInPandas(_misra_gries(keys, capacity),
-                                             _summary_schema(df, keys))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-    merged = summaries.groupBy("_marker", *keys).agg(
-        F.sum("_count").alias(_EST), F.sum("_rows").alias("_rows"))
-    total = merged.where("_marker").agg(F.coalesce(F.sum("_rows"), F.lit(0))).scalar()
-    return (merged.where(~F.col("_marker"))
-            .select(*keys, F.col(_EST).cast("bigint").alias(_EST), total.alias("total")))
-
-
 def approx_top_k(df: DataFrame, keys: list[str], k: int = 10, error: float = 0.0005) -> DataFrame:
     """The k keys with the largest estimated counts, with ``rank`` 1..k.
 
     Any key whose true count beats the k-th largest true count by more than
     ``2 * error * N`` is returned; estimates are within ``error * N``.
     """
-    estimates = merged_summary(df, keys, error).drop("total")
+    summaries = df.select(*keys).mapInPandas(_misra_gries(keys, capacity_for(error)), _summary_schema(df, keys))
+    estimates = summaries.groupBy(*keys).agg(F.sum("_count").alias(_EST))
     order = [F.desc(_EST)] + [F.asc(key) for key in keys]
     top = estimates.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -113,6 +82,7 @@ def approx_top_k(df: DataFrame, keys: list[str], k: int = 10, error: float = 0.0
 
 # Largest tracking size Spark's frequent-items aggregate accepts.
 _MAX_TRACKED = 1_000_000
+_MERGE_GROUPS = 256   # groups in which the sketches of all tasks are merged first
 
 
 def items_tracked(error: float, at_least: int = 1) -> int:
@@ -155,18 +125,23 @@ def heavy_hitters(df: DataFrame, keys: list[str], support: float = 0.01,
                   error: float = 0.0005) -> DataFrame:
     """Keys holding at least ``support * N`` rows, with estimated counts.
 
-    One aggregate, all in the JVM: Spark's mergeable frequent-items sketch
-    (``approx_top_k``), sized so every estimate is within ``error * N``, and
-    the row count.  Returns every key with a true count of at least
+    All in the JVM, with Spark's mergeable frequent-items sketch, sized so
+    every estimate is within ``error * N``.  Each task makes one sketch; they
+    are merged in groups first, so no task receives those of all others.  Returns every key with a true count of at least
     ``support * N`` and none with fewer than ``(support - 2 * error) * N``.
     """
     if not 0 < 2 * error < support:
         raise ValueError("need 0 < 2 * error < support")
     wanted = math.ceil(1.0 / (support - 2 * error)) + 1
     tracked = items_tracked(error, wanted)
-    sketch = F.call_function("approx_top_k", encode_keys(keys), F.lit(wanted), F.lit(tracked))
-    found = df.agg(sketch.alias("_top"), F.count(F.lit(1)).alias("_rows"))
-    items = found.select(F.explode("_top").alias("_e"), "_rows")
+    found = (df.select(encode_keys(keys).alias("_item"), F.spark_partition_id().alias("_task")).groupBy("_task")
+             .agg(F.call_function("approx_top_k_accumulate", "_item", F.lit(tracked)).alias("_sketch"),
+                  F.count(F.lit(1)).alias("_rows")))
+    merged = [F.call_function("approx_top_k_combine", "_sketch", F.lit(tracked)).alias("_sketch"),
+              F.sum("_rows").alias("_rows")]
+    found = found.groupBy((F.col("_task") % _MERGE_GROUPS).alias("_group")).agg(*merged).groupBy().agg(*merged)
+    top = F.call_function("approx_top_k_estimate", "_sketch", F.lit(wanted))
+    items = found.where("_rows > 0").select(F.explode(top).alias("_e"), "_rows")
     threshold = (support - error) * F.col("_rows")
     return (items.where(F.col("_e.count") >= threshold)
             .select(*decode_keys(F.col("_e.item"), keys),

@@ -16,7 +16,6 @@ decimals otherwise (spans of decades to millennia, depending on ``n``).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,7 +79,8 @@ def assign_bins(instants: DataFrame, bounds: DataFrame, *keep: str) -> DataFrame
     bounded = with_scalars(instants, bounds, ["lo", "span", "num_bins", "limit"])
     bin_no = F.least(_mul_div("t - lo", "num_bins", "span", "limit"),
                      F.col("num_bins") - 1).cast("int")
-    return bounded.select(bin_no.alias("bin"), *keep)
+    # Never null: otherwise a join on it filters by it first, and each time text is parsed twice.
+    return bounded.select(F.coalesce(bin_no, F.lit(-1)).alias("bin"), *keep)
 
 
 def time_bins(bounds: DataFrame) -> DataFrame:
@@ -157,28 +157,23 @@ def dynamics_of_instants(instants: DataFrame, params: DataFrame,
 def attack_type_dynamics(raw: DataFrame, meta: DataFrame, k: int = 10) -> DataFrame:
     """Events per bin for each of the k leading attack types, zero-filled.
 
-    Events are binned once for all types (a partial aggregate of at most
-    types x bins rows per task); the leading types are then picked from that
-    small table, so the events are read only for the bounds and the counts.
+    Events are binned once for all types.  Each type then holds its counts per
+    bin in a map of at most one entry per bin, from which the leading types
+    are filled up, so the events are read for the bounds and the counts only.
     """
     instants = event_micros(raw, "attack_type")
-    bounds = time_bounds(instants, report_params(meta))
-    # Types x bins rows, read twice below: persisted so the events are binned once.
-    per_bin = (assign_bins(instants, bounds, "attack_type")
-               .groupBy("attack_type", "bin").agg(F.count(F.lit(1)).alias("_n"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    params = report_params(meta)
+    per_bin = (assign_bins(instants, time_bounds(instants, params), "attack_type")
+               .groupBy("attack_type", "bin").agg(F.count(F.lit(1)).alias("_n")))
     order = rank_order("attack_type")
-    top = (per_bin.groupBy("attack_type").agg(F.sum("_n").alias(COUNT))
+    top = (per_bin.groupBy("attack_type")
+           .agg(F.sum("_n").alias(COUNT), F.map_from_entries(F.collect_list(F.struct("bin", "_n"))).alias("_bins"))
            .orderBy(*order).limit(k)
-           .select("attack_type", F.row_number().over(Window.orderBy(*order)).cast("int")
-                   .alias("rank")))
-    # At most k types: the list travels as one scalar array and is exploded per bin.
-    listed = top.select(F.collect_list(F.struct("attack_type", "rank"))).scalar()
-    grid = (time_bins(bounds).select("bin", F.explode(listed).alias("_t"))
-            .select("bin", "_t.attack_type", "_t.rank"))
-    return (grid.join(per_bin, ["attack_type", "bin"], "left")
+           .select("attack_type", "_bins", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")))
+    last = (params.select("num_bins").scalar() - 1).cast("int")
+    return (top.select("attack_type", "rank", "_bins", F.explode(F.sequence(F.lit(0), last)).alias("bin"))
             .select("attack_type", "rank", "bin",
-                    F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias(COUNT)))
+                    F.coalesce(F.try_element_at("_bins", F.col("bin")), F.lit(0)).cast("bigint").alias(COUNT)))
 
 
 def hourly_severity_profile(raw: DataFrame, display_zone: str = DEFAULT_DISPLAY_ZONE,

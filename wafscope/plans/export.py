@@ -39,8 +39,10 @@ def export_user_agent_stats(events: DataFrame, path: str) -> DataFrame:
     stats = user_agent_stats(events)
     numbered = ordered_index(stats, [F.asc("EVENT_ID"), F.asc("CLIENT_USERAGENT")], "seq")
     line = F.concat_ws(";", _quoted("EVENT_ID"), _quoted("CLIENT_USERAGENT"), "count")
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = numbered.repartitionByRange(parts, "seq").sortWithinPartitions("seq")
     first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0  # of its part
-    lines = numbered.select(F.when(first, F.concat(F.lit(f"{_HEADER}\r\n"), line)).otherwise(line))
+    lines = ordered.select(F.when(first, F.concat(F.lit(f"{_HEADER}\r\n"), line)).otherwise(line))
     if numbered.isEmpty():
         lines = events.sparkSession.range(1).select(F.lit(_HEADER))
     lines.write.mode("overwrite").option("lineSep", "\r\n").text(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the report jobs are tuned for.  Adaptive execution coalesces the
 # small shuffles of the aggregates and splits skewed join partitions.  Streaming
@@ -65,3 +65,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared checkpoint folder."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def staged(table: DataFrame, name: str) -> DataFrame:
+    """Write a table below the shared checkpoint folder and read it from there.
+
+    Later steps then read the written rows instead of computing them again,
+    also after executors are lost.
+    """
+    path = fresh_work_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -21,12 +21,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wafscope.functions import mode_label, normalise_key, strict_flag
 from wafscope.operators.events import typed_events
 from wafscope.operators.period import typed_meta
+from wafscope.session import staged
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -95,17 +96,22 @@ def _with_file_order(raw: DataFrame, cols: list, name: str) -> DataFrame:
     """Bound columns plus ``name``, numbering rows 1..N in file order.
 
     File order is (file path, split start, position in split): one task reads
-    a split front to back, so the task-local id orders the rows of a split.
+    a split front to back.  The rows are written once to the shared checkpoint
+    folder, with their positions, and each split's rows begin after those of
+    the splits before it.  Only one row per split is sorted.
     """
-    from wafscope.operators.ranking import ordered_index
-
-    keyed = raw.select(*cols,
-                       F.col("_metadata.file_path").alias("_file"),
-                       F.col("_metadata.file_block_start").alias("_block"),
-                       F.monotonically_increasing_id().alias("_pos"))
-    fields = [c for c in keyed.columns if c not in ("_file", "_block", "_pos")]
-    numbered = ordered_index(keyed, [F.asc("_file"), F.asc("_block"), F.asc("_pos")], name)
-    return numbered.select(name, *fields)
+    split = ["_file", "_start"]
+    rows = staged(raw.select(*cols,
+                             F.col("_metadata.file_path").alias("_file"),
+                             F.col("_metadata.file_block_start").alias("_start"),
+                             F.monotonically_increasing_id().alias("_pos")), "numbered")
+    splits = rows.groupBy(*split).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(F.struct(*split).alias("_split"), (F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+                                                              - F.col("_first") + 1).alias("_offset"))
+    fields = [c for c in rows.columns if c not in ("_file", "_start", "_pos")]
+    return rows.join(offsets, F.struct(*split) == F.col("_split")).select(
+        (F.col("_pos") + F.col("_offset")).alias(name), *fields)
 
 
 def load_events_csv(spark: SparkSession, path: str, multi_line: bool = False,
