@@ -18,6 +18,7 @@ from wafscope.functions.timestamps import utc_text
 from wafscope.operators import counts, period, policy, ranking, timeline
 from wafscope.plans import store
 from wafscope.plans.export import export_user_agent_stats
+from wafscope.session import staged
 from wafscope.sources import csv_exports
 
 REPORT_TABLES = ("header", "severity_counts", "attack_dynamics", "attacks_by_type",
@@ -84,6 +85,38 @@ def report_row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
                                  "table_name string, num_rows bigint").orderBy(F.col("table_name"))
 
 
+# Where the listing finds a section's position, name and detail, as SQL expressions.
+_LISTED = {
+    "attack_dynamics": ("bin", "severity", "''"),
+    "attacks_by_type": ("rank", "attack_type", "severity"),
+    "top_ips": ("rank", "ip", "''"),
+    "top_countries": ("rank", "cn", "''"),
+    "top_browsers": ("rank", "ua", "''"),
+    "user_agent_stats": ("0", "EVENT_ID", "CLIENT_USERAGENT"),
+    "protector_rules": ("position + 1", "nickname", "rule.name"),
+}
+
+
+def report_listing(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The listed sections of the latest report in one table, to search or compare reports.
+
+    Columns: ``section, position, name, detail, num_of_events``.  A module's
+    rules take a row each, without a count.
+    """
+    listing = None
+    for section, (position, name, detail) in _LISTED.items():
+        table = read_report_table(spark, out_dir, section)
+        if section == "protector_rules":
+            table = table.select("nickname", F.posexplode("rules").alias("position", "rule"),
+                                 F.lit(None).cast("bigint").alias(ranking.COUNT))
+        count = "count" if section == "user_agent_stats" else ranking.COUNT
+        rows = table.select(F.lit(section).alias("section"), F.expr(position).cast("int").alias("position"),
+                            F.expr(name).alias("name"), F.expr(detail).alias("detail"),
+                            F.col(count).alias(ranking.COUNT))
+        listing = rows if listing is None else listing.unionByName(rows)
+    return listing
+
+
 def read_csv_report_exports(spark: SparkSession, events: str, meta: str, protectors: str,
                             rules: str, multi_line: bool = False, encoding: str = "UTF-8",
                             source_zone: str = "UTC"
@@ -94,7 +127,8 @@ def read_csv_report_exports(spark: SparkSession, events: str, meta: str, protect
     numbered in file order.  ``multi_line`` reads line breaks inside quoted
     event fields (the other exports always may have them), at the price of one
     task per event file.  Event times without an offset are wall-clock times in
-    ``source_zone``.
+    ``source_zone``.  The events are written once to the shared checkpoint
+    folder, so that the sections don't parse the CSV text again.
     """
     def raw(path, header, multi_line=True):
         return csv_exports.bind_by_header(
@@ -103,7 +137,7 @@ def read_csv_report_exports(spark: SparkSession, events: str, meta: str, protect
     table = raw(events, csv_exports.EVENT_HEADER, multi_line)
     if source_zone.upper() != "UTC":
         table = table.withColumn("ts", utc_text("ts", source_zone))
-    return (table, raw(meta, csv_exports.META_HEADER),
+    return (staged(table, "events"), raw(meta, csv_exports.META_HEADER),
             raw(protectors, csv_exports.PROTECTOR_HEADER), raw(rules, csv_exports.RULE_HEADER))
 
 
