@@ -183,3 +183,33 @@ def test_sites_with_few_labels_follow_their_host(spark):
     assert share["b1"] < share["a2"] < share["a1"]
     assert 0.45 < mean < 0.55
 
+
+
+def test_near_copies_that_differ_from_the_first(spark):
+    """Of three versions only the neighbours are alike, and the odd one out has the smallest id."""
+    rng = random.Random(11)
+    rows = []
+    for group in range(40):
+        middle = [f"g{group}w{k}" for k in range(400)]
+        left, right = middle.copy(), middle.copy()
+        for k in rng.sample(range(0, 400, 10), 8):
+            left[k] = f"g{group}x{k}"
+        for k in rng.sample(range(5, 400, 10), 8):
+            right[k] = f"g{group}y{k}"
+        far = left.copy()
+        for k in range(2, 400, 50):
+            far[k] = f"g{group}z{k}"
+        versions = [far, middle, right] if group % 2 else [far, right, middle]
+        rows += [(3 * group + i, " ".join(words)) for i, words in enumerate(versions)]
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+
+    sets = [shingles(text) for _, text in rows]
+    found = {r["doc_id"]: r["class_id"] for r in order_minhash.near_duplicate_classes(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    alike = [(a, b) for g in range(0, 120, 3) for a in range(g, g + 3) for b in range(a + 1, g + 3)
+             if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    assert len(alike) >= 40
+    assert all(found[a] == found[b] for a, b in alike)
