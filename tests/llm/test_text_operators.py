@@ -213,3 +213,26 @@ def test_near_copies_that_differ_from_the_first(spark):
              if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     assert len(alike) >= 40
     assert all(found[a] == found[b] for a, b in alike)
+
+
+@pytest.mark.parametrize("split, block", [(1024, 128), (40, 16)])
+def test_edited_copies_that_resemble_only_their_original(spark, monkeypatch, split, block):
+    """Made-up texts: every copy is near the original, which is not the first, and no copy near another."""
+    monkeypatch.setattr(order_minhash, "SPLIT", split)
+    monkeypatch.setattr(order_minhash, "BLOCK", block)
+    rng = random.Random(11)
+    base = [f"w{rng.randrange(50_000)}" for _ in range(400)]
+    texts = []
+    for i in range(200):
+        copy = base.copy()
+        for k in rng.sample(range(0, 400, 5), 8):
+            copy[k] = f"x{i}-{k}"
+        texts.append(copy)
+    texts[137] = base
+    sets = [{tuple(t[k:k + 5]) for k in range(396)} for t in texts]
+    like = [[len(a & b) / len(a | b) for b in sets] for a in sets]
+    assert min(like[137]) >= 0.8
+    assert sum(x >= 0.8 for i, row in enumerate(like) for j, x in enumerate(row) if i != j and 137 not in (i, j)) == 0
+    found = order_minhash.near_duplicate_classes(spark.createDataFrame(
+        [(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string"))
+    assert {r["class_id"] for r in found.collect()} == {0}
