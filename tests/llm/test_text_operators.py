@@ -236,3 +236,13 @@ def test_edited_copies_that_resemble_only_their_original(spark, monkeypatch, spl
     found = order_minhash.near_duplicate_classes(spark.createDataFrame(
         [(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string"))
     assert {r["class_id"] for r in found.collect()} == {0}
+
+
+def test_a_corpus_in_one_language_is_kept(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=7)) for _ in range(300)]
+    rows = [(i, " ".join(rng.choices(words, k=n)), "en") for i, n in enumerate([2, 10, 60, 200, 900] * 8)]
+    docs = spark.createDataFrame([*rows, (99, "12 34", "en")], "doc_id bigint, text string, lang string")
+    found = language_id.identify_language(docs, language_id.language_dictionaries(docs)).collect()
+    assert [r["doc_id"] for r in found if r["rejected"]] == [99]
+    assert all(r["lang_pred"] == "en" and r["score"] > 0.5 for r in found if r["doc_id"] != 99)

@@ -48,8 +48,10 @@ def language_dictionaries(labelled: DataFrame, text: str = "text",
     return {k: "\n".join(dict.fromkeys(v)).lower().encode() for k, v in found.items()}
 
 
-def _encoder(content: bytes) -> zstandard.ZstdCompressor:
+def _encoder(content: bytes | None) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(**ENCODING)
+    if content is None:
+        return zstandard.ZstdCompressor(compression_params=settings)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
@@ -68,7 +70,8 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str
     against the second best.  A text that is null or has no letter is ``und``
     with score 0 and rejected, and so is every text when there is no dictionary.
     Between equal sizes the first language in alphabetical order wins, and the
-    text is rejected.
+    text is rejected.  A single language has no rival: it is compared with no
+    dictionary for the score, and no text with a letter is rejected.
     """
     languages = sorted(dictionaries)
     shared = docs.sparkSession.sparkContext.broadcast([dictionaries[x] for x in languages])
@@ -77,6 +80,8 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str
     def classify(texts: pa.Array) -> list:
         if not made:
             made.extend(_encoder(content) for content in shared.value)
+            if len(made) == 1:
+                made.append(_encoder(None))
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_pylist()
         best, scores, rejected = [], [], []
         for value, ok in zip(texts, lettered):
@@ -84,12 +89,12 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str
                 best.append(UNKNOWN), scores.append(0.0), rejected.append(True)
                 continue
             sizes = _encoded_sizes(made, value.as_py().lower().encode())
-            order = np.argsort(sizes, kind="stable")
-            second = sizes[order[1]] if len(sizes) > 1 else sizes[order[0]] + 1
+            order = np.argsort(sizes[:len(languages)], kind="stable")
+            second = sizes[order[1]] if len(languages) > 1 else max(sizes)
             margin = (second - sizes[order[0]]) / second
             best.append(languages[order[0]])
             scores.append(float(margin / (margin + min_margin)) if margin else 0.0)
-            rejected.append(bool(margin < min_margin))
+            rejected.append(len(languages) > 1 and bool(margin < min_margin))
         return [best, scores, rejected]
 
     return annotate(docs, text, {"lang_pred": T.StringType(), "score": T.DoubleType(),
