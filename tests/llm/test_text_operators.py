@@ -246,3 +246,10 @@ def test_a_corpus_in_one_language_is_kept(spark):
     found = language_id.identify_language(docs, language_id.language_dictionaries(docs)).collect()
     assert [r["doc_id"] for r in found if r["rejected"]] == [99]
     assert all(r["lang_pred"] == "en" and r["score"] > 0.5 for r in found if r["doc_id"] != 99)
+
+
+def test_copies_of_a_text_take_one_place_in_a_dictionary(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_TEXTS", 3)
+    rows = [(f"text number {i % 5}", "en") for i in range(40)]
+    learnt = language_id.language_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(set(learnt["en"].decode().split("\n"))) == 3

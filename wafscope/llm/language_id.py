@@ -32,14 +32,14 @@ def language_dictionaries(labelled: DataFrame, text: str = "text",
                           lang: str = "lang") -> dict[str, bytes]:
     """Raw dictionary content per language, from a bounded sample of labelled texts.
 
-    At most ``SAMPLE_TEXTS`` texts per language are taken, chosen by a hash of
-    the text, and the middle ``SAMPLE_CHARS`` characters of each.  Rows without
+    At most ``SAMPLE_TEXTS`` different texts per language are taken, chosen by a hash
+    of the text, and the middle ``SAMPLE_CHARS`` characters of each.  Rows without
     a text or a language are ignored.
     """
     rows = (labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0))
             .select(F.col(lang).alias("lang"), F.xxhash64(text).alias("h"),
                     F.expr(f"substring(`{text}`, greatest(1, (length(`{text}`) - {SAMPLE_CHARS})"
-                           f" div 2), {SAMPLE_CHARS})").alias("part")))
+                           f" div 2), {SAMPLE_CHARS})").alias("part")).distinct())
     first = F.row_number().over(Window.partitionBy("lang").orderBy("h", "part"))
     sample = rows.withColumn("n", first).where(F.col("n") <= SAMPLE_TEXTS)
     found: dict[str, list[str]] = {}
