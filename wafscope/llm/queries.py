@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wafscope.llm import (backoff_model, decontaminate, language_id, mixing, order_minhash, quality_rules,
-                          sharding, site_quality, substring_dedup, warc)
+from wafscope.llm import (backoff_model, decontaminate, exact_dedup, language_id, mixing, order_minhash,
+                          periodic_runs, quality_rules, sharding, site_quality, substring_dedup, warc)
 from wafscope.session import fresh_work_path
 
 
@@ -104,3 +104,22 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     model = backoff_model.train(docs.where(~F.col("held_out")))
     return backoff_model.score_texts(docs, model, learnt=~F.col("held_out")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def periodic_runs_of(docs: DataFrame) -> DataFrame:
+    """Runs in every text: their number, the one with most periods, and digests of all and of what is kept."""
+    found = periodic_runs.mark_runs(docs.select("doc_id", "text"))
+    # Most periods first, compared as fractions; ties keep the order of start and period.
+    best = F.aggregate(
+        F.slice("runs", 2, F.greatest(F.size("runs") - 1, F.lit(0))), F.get("runs", F.lit(0)),
+        lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the one that stays of its exact copies, letter case aside."""
+    return exact_dedup.exact_duplicates(table(spark, folder, "documents"))
