@@ -8,11 +8,15 @@ the operators return.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafscope.llm import (backoff_model, decontaminate, exact_dedup, language_id, mixing, order_minhash,
-                          periodic_runs, quality_rules, sharding, site_quality, substring_dedup, warc)
+                          periodic_runs, quality_rules, sharding, site_quality, substring_dedup, token_alignment,
+                          warc)
+from wafscope.llm.shared import stored
 from wafscope.session import fresh_work_path
 
 
@@ -123,3 +127,18 @@ def periodic_runs_of(docs: DataFrame) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the one that stays of its exact copies, letter case aside."""
     return exact_dedup.exact_duplicates(table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary stand for each other in every document.
+
+    ``tokenizers`` is the folder of the two files, by default that named by ``TOKENIZER_DIR``.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(
+        docs, f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "links",
+                                    digest.alias("groups_sha256")), "aligned")
+    return token_alignment.agree_on_links(aligned, token_alignment.link_counts(aligned))
