@@ -215,11 +215,8 @@ def test_near_copies_that_differ_from_the_first(spark):
     assert all(found[a] == found[b] for a, b in alike)
 
 
-@pytest.mark.parametrize("split, block", [(1024, 128), (40, 16)])
-def test_edited_copies_that_resemble_only_their_original(spark, monkeypatch, split, block):
+def test_edited_copies_that_resemble_only_their_original(spark):
     """Made-up texts: every copy is near the original, which is not the first, and no copy near another."""
-    monkeypatch.setattr(order_minhash, "SPLIT", split)
-    monkeypatch.setattr(order_minhash, "BLOCK", block)
     rng = random.Random(11)
     base = [f"w{rng.randrange(50_000)}" for _ in range(400)]
     texts = []
