@@ -30,6 +30,7 @@ from wafscope.llm.text import pieces
 
 BLOCK = 1 << 18         # texts, at most, whose fingerprints are sent together
 OWNED = 1 << 22         # fingerprints, about, that an owner compares at a time
+HELD = 1 << 20          # digests of suspects, at most, that every task may hold (about 64 MB)
 SPARE_BITS = 10         # of a fingerprint: one other text in 2**10 becomes a suspect by chance
 
 
@@ -193,8 +194,10 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                .applyInArrow(_answer, "owner long, block long, n long, bitmap binary"))
     marked = stored(_marked(blocks, answers), "fingerprints")
 
-    # Spark chooses how to join by the size of the suspects' digests.
-    suspects = marked.where("suspect").select("digest").distinct()
+    # Where the suspects' digests are few, every task holds them and only suspects' texts are shuffled.
+    suspects = stored(marked.where("suspect").select("digest").distinct(), "suspected")
+    if suspects.count() <= HELD:
+        suspects = F.broadcast(suspects)
     texts = stored(_texts(source).join(suspects, "digest", "left_semi")
                    .withColumn("place", F.monotonically_increasing_id()), "suspects")
     groups = texts.groupBy("digest", "content").agg(
