@@ -139,8 +139,11 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str,
 
 
 def annotate(docs: DataFrame, text: str, fields: dict[str, T.DataType],
-             function: Callable[[pa.Array], list]) -> DataFrame:
-    """Add columns computed from whole texts; columns of the same names are replaced."""
+             function: Callable[[pa.Array], list], size: int = PIECE_BYTES) -> DataFrame:
+    """Add columns computed from whole texts, about ``size`` bytes at a time.
+
+    Columns of the same names are replaced.
+    """
     names = {name.lower() for name in fields}
     kept = [c for c in docs.columns if c.lower() not in names]
     # A text column that is itself replaced is passed on under another name.
@@ -151,7 +154,7 @@ def annotate(docs: DataFrame, text: str, fields: dict[str, T.DataType],
     added = list(to_arrow_schema(T.StructType(schema.fields[len(kept):])))
 
     def run(batches):
-        for piece in pieces(batches, own):
+        for piece in pieces(batches, own, size):
             columns = function(piece.column(own))
             arrays = [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type)
                       for c, f in zip(columns, added)]

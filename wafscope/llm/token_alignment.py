@@ -13,9 +13,11 @@ linked tells which token of the one vocabulary renders a token of the other.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,12 @@ from wafscope.llm.shared import stored
 from wafscope.llm.text import annotate
 
 PIECE_CACHE = 1 << 19       # different words whose tokens a task remembers
+TEXT_BYTES = 1 << 20        # text that is aligned at a time
+LANES = 1 << 10             # places from which its alignment begins
 HELD_PAIRS = 1 << 20        # pairs, at most, whose counts every task holds
 LINKS = T.ArrayType(T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType()),
                                   T.StructField("times", T.LongType())]))
+_LARGE_GROUP = 1 << 10      # links of a group, from which equal ones are counted before they are made
 # A single space between two words: no token reaches over it.
 _BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
 
@@ -69,7 +74,7 @@ class Vocabulary:
                            else encoder.id_to_piece(i).replace("▁", " ").encode()
                            for i in range(encoder.get_piece_size())]
         self.lengths = np.array([len(t) for t in self.tokens])
-        self.spans_words = any(re.search(rb"\S \S", t) or re.search(rb"\S $", t) for t in self.tokens)
+        self.spans_words = any(re.search(r"\S ", t.decode("utf-8", "replace")) for t in self.tokens)
 
 
 class _Memory:
@@ -87,11 +92,12 @@ class _Memory:
         self.starts = tuple(array("q", [0]) for _ in self.vocabularies)
 
     def encode(self, texts: list[str]):
-        """The tokens of each text after a space, by vocabulary, and where each text's begin."""
+        """For each vocabulary the tokens of all texts, each after a space, and where texts and words begin."""
         if len(self.number) > PIECE_CACHE:
             self.forget()
         words = [([t] if self.whole else _BETWEEN_WORDS.split(t)) if t else [] for t in texts]
-        new = list(dict.fromkeys(w for part in words for w in part if w not in self.number))
+        every = list(chain.from_iterable(words))
+        new = list(set(every).difference(self.number))
         self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
         found = [v.encode(new) for v in self.vocabularies] if new else ([], [])
         for word, *both in zip(new, *found):
@@ -101,7 +107,7 @@ class _Memory:
             for tokens, starts, ids in zip(self.tokens, self.starts, both):
                 tokens.extend(ids)
                 starts.append(len(tokens))
-        number = np.array([self.number[w] for part in words for w in part], np.int64)
+        number = np.fromiter(map(self.number.__getitem__, every), np.int64, len(every))
         ends = np.append(0, np.cumsum([len(part) for part in words]))
         # A text that either vocabulary can't give back has no tokens.
         bad = np.append(0, np.cumsum(np.array(self.valid, bool)[number] == 0))
@@ -112,48 +118,63 @@ class _Memory:
             tokens, starts = np.array(tokens), np.array(starts)
             n = np.diff(starts)[number]
             first = np.append(0, np.cumsum(n))
-            out.append((tokens[np.repeat(starts[number] - first[:-1], n) + np.arange(first[-1])], first[ends]))
+            out.append((tokens[np.repeat(starts[number] - first[:-1], n) + np.arange(first[-1])], first[ends], first))
         return out
 
 
-def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def common_ends(a: np.ndarray, b: np.ndarray, lanes: tuple[np.ndarray, np.ndarray] | None = None
+                ) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each kind end at or before each place where both have one that ends.
 
     ``a`` and ``b`` are the ascending ends of the tokens, the last being equal.
+    ``lanes`` may hold places in both, from 0 on, before which ends are known to be
+    equal; what lies between them is then searched side by side.
     """
-    left, right = a.astype(np.int64), b.astype(np.int64)
-    one, two, x, y = left.tobytes(), right.tobytes(), left.tolist(), right.tolist()
-    i, j, irregular = 0, 0, []
-    while i < len(x):
-        # Offsets in bytes of the next tokens that are compared.
-        p, q, width = 8 * i, 8 * j, 8
-        while one[p:p + width] == two[q:q + width] and p < len(one):
-            p, q, width = p + width, q + width, 2 * width
-        while width > 8:
-            width //= 2
-            if p < len(one) and one[p:p + width] == two[q:q + width]:
-                p, q = p + width, q + width
-        if p >= len(one):
-            break
-        i, j = p // 8, q // 8
-        first = i, j
-        while x[i] != y[j]:
-            if x[i] < y[j]:
-                i += 1
-            else:
-                j += 1
-        i, j = i + 1, j + 1
-        irregular.append((*first, i - 1, j - 1))
-    starts = np.array(irregular, np.int64).reshape(-1, 4)
+    # The last numbers differ, so that every stretch ends.
+    left, right = np.append(a, -1), np.append(b, -2)
+    i, j = (x.copy() for x in lanes or (np.zeros(1, np.int64),) * 2)
+    stop, irregular = np.append(i[1:], len(a)), []
+    active = np.flatnonzero(i < stop)
+    while len(active):
+        # Compare 1, 2, 4, ... ends at the current shift, up to the first that differ.
+        probing, width = active, 1
+        while len(probing):
+            ahead = np.arange(width)
+            differ = (left.take(i[probing, None] + ahead, mode="clip")
+                      != right.take(j[probing, None] + ahead, mode="clip"))
+            equal = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
+            i[probing] += equal
+            j[probing] += equal
+            probing = probing[(equal == width) & (i[probing] < stop[probing])]
+            width *= 2
+        active = active[i[active] < stop[active]]
+        first = i[active], j[active]
+        apart = active
+        while len(apart):
+            x, y = left[i[apart]], right[j[apart]]
+            i[apart] += x < y
+            j[apart] += x > y
+            apart = apart[x != y]
+        irregular.append((*first, i[active], j[active]))
+        i[active] += 1
+        j[active] += 1
+        active = active[i[active] < stop[active]]
+    starts = np.concatenate([np.stack(x, 1) for x in irregular] or [np.empty((0, 4), np.int64)])
     found = []
-    for size, low, high in ((len(x), starts[:, 0], starts[:, 2]), (len(y), starts[:, 1], starts[:, 3])):
-        inside = np.zeros(size + 1, np.int64)
-        np.add.at(inside, low, 1)
-        np.add.at(inside, high, -1)
+    for size, low, high in ((len(a), starts[:, 0], starts[:, 2]), (len(b), starts[:, 1], starts[:, 3])):
+        inside = np.bincount(low, minlength=size + 1) - np.bincount(high, minlength=size + 1)
         found.append(np.flatnonzero(np.cumsum(inside)[:-1] == 0) + 1)
     return found[0], found[1]
 
 
+@functools.lru_cache(1)
+def _all_numerals(width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of all numbers of up to ``width`` digits with room for a mark, and which of them are shown."""
+    numbers, powers = np.arange(10 ** width)[:, None], 10 ** np.arange(width)[::-1]
+    chars = np.append(numbers // powers % 10 + ord("0"), numbers, axis=1).astype(np.uint8)
+    return chars, np.append((numbers >= powers) | (powers == 1), numbers >= 0, axis=1)
+
+
 def _notation(a, b, ends_a, ends_b, docs: np.ndarray) -> pa.Array:
     """The groups of each document as ``1,2|3;4|5,6``; ``docs`` has the first group of each, and the end."""
     n_a, n_b = np.diff(ends_a, prepend=0), np.diff(ends_b, prepend=0)
@@ -166,50 +187,52 @@ def _notation(a, b, ends_a, ends_b, docs: np.ndarray) -> pa.Array:
     marks[ends - 1] = ord(";")
     tokens = np.append(0, ends)[docs]
     marks[tokens[1:][np.diff(tokens) > 0] - 1] = 0
-    width = len(str(ids.max())) if len(ids) else 1
-    powers = 10 ** np.arange(width)[::-1]
-    chars = np.empty((len(ids), width + 1), np.uint8)
-    chars[:, :-1] = ids[:, None] // powers % 10 + ord("0")
-    chars[:, -1] = marks
-    shown = np.append(ids[:, None] >= powers, (marks > 0)[:, None], axis=1)
-    shown[:, -2] = True
-    offsets = np.append(0, np.cumsum(shown.sum(axis=1)))[tokens]
+    chars, shown = _all_numerals(len(str(ids.max())) if len(ids) else 1)
+    chars, shown = chars[ids], shown[ids]
+    chars[:, -1], shown[:, -1] = marks, marks > 0
+    offsets = np.append(0, np.cumsum(shown.sum(axis=1, dtype=np.int64)))[tokens]
     return pa.LargeStringArray.from_buffers(len(docs) - 1, pa.py_buffer(offsets.astype(np.int64)),
                                             pa.py_buffer(chars[shown])).cast(pa.string())
 
 
-def _tallied(group: np.ndarray, ids: np.ndarray):
-    """Distinct ids of each group, in its order, with their counts."""
-    keys, n = np.unique(group << 32 | ids, return_counts=True)
-    return keys >> 32, keys & 0xFFFFFFFF, n
+def _pairs(group_a, a, group_b, b, bits: int):
+    """All pairs of numbers from the same group; groups are ascending."""
+    low, high = np.searchsorted(group_b, group_a), np.searchsorted(group_b, group_a, side="right")
+    n = high - low
+    other = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
+    return np.repeat(group_a, n), np.repeat(a, n) << bits | b[other], np.repeat(np.arange(len(a)), n), other
 
 
 def _links(a, b, ends_a, ends_b, docs: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The distinct linked pairs of each document with their number, and that of all its links."""
+    a, b = a.astype(np.int64), b.astype(np.int64)
     n_a, n_b = np.diff(ends_a, prepend=0), np.diff(ends_b, prepend=0)
-    doc = np.repeat(np.arange(len(docs) - 1), np.diff(docs))
-    single = np.flatnonzero(n_a * n_b == 1)
-    mixed = n_a * n_b > 1
-    parts = [(single, a[ends_a[single] - 1].astype(np.int64), b[ends_b[single] - 1].astype(np.int64),
-              np.ones(len(single), np.int64))]
+    bits = int(b.max(initial=1)).bit_length()
+    of_pair = int(a.max(initial=1)).bit_length() + bits
+    doc = np.repeat(np.arange(len(docs) - 1), np.diff(docs)) << of_pair
+    size = n_a * n_b
+    single = np.flatnonzero(size == 1)
+    keys = [doc[single] | a[ends_a[single] - 1] << bits | b[ends_b[single] - 1]]
     of_a, of_b = np.repeat(np.arange(len(n_a)), n_a), np.repeat(np.arange(len(n_b)), n_b)
-    (ga, ia, ca), (gb, ib, cb) = (_tallied(g[mixed[g]], ids[mixed[g]].astype(np.int64))
-                                  for g, ids in ((of_a, a), (of_b, b)))
-    low, high = np.searchsorted(gb, ga), np.searchsorted(gb, ga, side="right")
-    n = high - low
-    other = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
-    parts.append((np.repeat(ga, n), np.repeat(ia, n), ib[other], np.repeat(ca, n) * cb[other]))
-    group, one, two, times = (np.concatenate(x) for x in zip(*parts))
-    pairs, pair = np.unique(one << 32 | two, return_inverse=True)
-    keys, at = np.unique(doc[group] * len(pairs) + pair, return_inverse=True)
-    total = np.bincount(at, times, len(keys)).astype(np.int64)
-    pair = pairs[keys % max(len(pairs), 1)]
+    some = (size > 1) & (size <= _LARGE_GROUP)
+    group, pair, _, _ = _pairs(of_a[some[of_a]], a[some[of_a]], of_b[some[of_b]], b[some[of_b]], bits)
+    keys, times = np.unique(np.concatenate([*keys, doc[group] | pair]), return_counts=True)
+    large = size > _LARGE_GROUP
+    if large.any():  # their tokens are counted before they are paired
+        (x, times_a), (y, times_b) = (np.unique(g[large[g]] << 32 | ids[large[g]], return_counts=True)
+                                      for g, ids in ((of_a, a), (of_b, b)))
+        low = (1 << 32) - 1
+        group, pair, at_a, at_b = _pairs(x >> 32, x & low, y >> 32, y & low, bits)
+        keys, at = np.unique(np.append(keys, doc[group] | pair), return_inverse=True)
+        more = np.append(times, times_a[at_a] * times_b[at_b])
+        times = np.zeros(len(keys), np.int64)
+        np.add.at(times, at, more)
+    pair = keys & ((1 << of_pair) - 1)
     rows = pa.StructArray.from_arrays(
-        [pa.array((pair >> 32).astype(np.int32)), pa.array((pair & 0xFFFFFFFF).astype(np.int32)), pa.array(total)],
-        names=[f.name for f in LINKS.elementType])
-    offsets = np.searchsorted(keys, np.arange(len(docs)) * len(pairs)).astype(np.int32)
-    n_links = np.append(0, np.cumsum(n_a * n_b))
-    return pa.ListArray.from_arrays(pa.array(offsets), rows), np.diff(n_links[docs])
+        [pa.array((pair >> bits).astype(np.int32)), pa.array((pair & ((1 << bits) - 1)).astype(np.int32)),
+         pa.array(times)], names=[f.name for f in LINKS.elementType])
+    offsets = np.searchsorted(keys, np.arange(len(docs)) << of_pair).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), rows), np.diff(np.append(0, np.cumsum(size))[docs])
 
 
 def align_tokens(docs: DataFrame, first: str, second: str, text: str = "text") -> DataFrame:
@@ -226,17 +249,18 @@ def align_tokens(docs: DataFrame, first: str, second: str, text: str = "text") -
     def align(texts: pa.Array) -> list:
         if not made:
             made.append(_Memory((Vocabulary(first), Vocabulary(second))))
-        (a, docs_a), (b, docs_b) = made[0].encode(texts.to_pylist())
+        (a, docs_a, words_a), (b, docs_b, words_b) = made[0].encode(texts.to_pylist())
         ends = [np.cumsum(v.lengths[ids]) for v, ids in zip(made[0].vocabularies, (a, b))]
-        # Texts end together, so all of them are aligned as one.
-        ends_a, ends_b = common_ends(*ends)
+        # Texts end together, so all of them are aligned as one, from many words on at a time.
+        every = max(1, len(words_a) // LANES)
+        ends_a, ends_b = common_ends(*ends, (words_a[:-1:every], words_b[:-1:every]))
         groups = np.searchsorted(ends_a, docs_a, side="right") if len(ends_a) else docs_a
         links, n_links = _links(a, b, ends_a, ends_b, groups)
         return [np.diff(docs_a), np.diff(docs_b), np.diff(groups), n_links,
                 _notation(a, b, ends_a, ends_b, groups), links]
 
     long = {name: T.LongType() for name in ("n_a", "n_b", "n_groups", "n_links")}
-    return annotate(docs, text, {**long, "groups": T.StringType(), "links": LINKS}, align)
+    return annotate(docs, text, {**long, "groups": T.StringType(), "links": LINKS}, align, TEXT_BYTES)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
