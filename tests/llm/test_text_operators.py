@@ -121,6 +121,25 @@ def test_model_beats_word_counts(docs):
     assert math.isfinite(score) and base < score < 0
 
 
+def test_word_counts_and_base_score_equal_a_plain_version(spark, docs):
+    """A-Z count as a-z, and only the words of the training texts are known."""
+    mixed = docs.withColumn("text", F.when(F.col("doc_id") % 2 == 0, F.upper("text")).otherwise(F.col("text")))
+    train = mixed.where("doc_id < 40")
+
+    def tokens(text):
+        lowered = "".join(c.lower() if c.isascii() else c for c in text or "")
+        return [*re.findall(r"[^\x20\x09-\x0D]+", lowered), None]
+
+    counts = collections.Counter(t for r in train.collect() for t in tokens(r["text"]))
+    bottom = counts.total() + len(counts) + 1
+    texts = {r["doc_id"]: tokens(r["text"]) for r in mixed.collect()}
+    for r in backoff_model.score_texts(mixed, backoff_model.train(train, vocabulary=20, pairs=10)).collect():
+        words = texts[r["doc_id"]]
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (
+            len(words), sum(w in counts for w in words), counts.total())
+        assert math.isclose(r["base_score"], sum(math.log10((counts[w] + 1) / bottom) for w in words), rel_tol=1e-9)
+
+
 def test_rules(docs):
     ledger = quality_rules.rule_ledger(docs)
     for r in ledger.join(docs.select("doc_id", "text"), "doc_id").collect():

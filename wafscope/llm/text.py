@@ -31,6 +31,8 @@ def _table(seed: int, separators: Iterable[int], lower: bool) -> np.ndarray:
 
 # Words between white space, as they stand.
 SPACED = _table(1, [0x20, *range(0x09, 0x0E)], lower=False)
+# The same with A-Z as a-z.
+SPACED_LOWER = _table(1, [0x20, *range(0x09, 0x0E)], lower=True)
 # Runs of digits, letters and non-ASCII characters, A-Z as a-z.
 ALPHANUMERIC = _table(
     1, [*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)], lower=True)
