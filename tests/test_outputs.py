@@ -16,6 +16,7 @@ from wafscope.operators.events import typed_events
 from wafscope.plans import merge, store
 from wafscope.plans.export import export_user_agent_stats, read_user_agent_export
 from wafscope.plans.report import read_report_table, report_tables, write_report
+from wafscope.session import checkpoint_root
 from wafscope.sources import csv_exports
 from wafscope.sources.exports import read_events, read_meta, read_protectors, read_rules
 
@@ -180,7 +181,7 @@ def test_merges_across_compactions(spark, tmp_path):
 
 def test_export_part_files_in_row_order(spark, tmp_path):
     out = str(tmp_path / "export")
-    returned = export_user_agent_stats(read_events(spark, data_dir("sf0.01")), out)
+    returned = export_user_agent_stats(read_events(spark, data_dir("sf0.01")), out, part_bytes=100_000)
     parts = sorted(glob.glob(f"{out}/part-*.txt"))
     assert len(parts) > 1
     rows = []
@@ -260,3 +261,21 @@ def test_rows_are_numbered_across_files_and_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert found == {i + 1: f"rule {i}" for i in range(number)}
+
+
+@pytest.mark.parametrize("numbered", [True, False])
+def test_csv_events_are_written_once_with_typed_times(spark, tmp_path, numbered):
+    """Sections then parse no text; the numbers of unnumbered rows follow file order."""
+    header = ("LINE_NO," if numbered else "") + ("TIMESTAMP,EVENT_ID,EVENT_SEVERITY,CLIENT_IP,CLIENT_COUNTRY_NAME,"
+                                                 "CLIENT_BROWSER,CLIENT_USERAGENT")
+    rows = [(f"{i + 1}," if numbered else "") + f"2026-03-04T10:00:{i:02d},type{i},high,1.1.1.1,,," for i in range(9)]
+    (tmp_path / "events.csv").write_text("\n".join([header, *rows]) + "\n")
+    before = set(os.listdir(checkpoint_root(spark).removeprefix("file:")))
+    events = csv_exports.stage_events(csv_exports.read_csv_text(spark, str(tmp_path / "events.csv")), "Asia/Tokyo")
+    assert len(set(os.listdir(checkpoint_root(spark).removeprefix("file:"))) - before) == 1
+    got = events.select("line_no", "attack_type", F.unix_seconds("ts").alias("s")).orderBy("line_no").collect()
+    start = 1772586000  # 2026-03-04 01:00 UTC
+    assert [tuple(r) for r in got] == [(i + 1, f"type{i}", start + i) for i in range(9)]
+    (tmp_path / "events.csv").write_text(f"{header}\n{rows[0].replace('2026-03-04T', 'soon ')}\n")
+    with pytest.raises(Exception, match="unreadable event timestamp at line"):
+        csv_exports.stage_events(csv_exports.read_csv_text(spark, str(tmp_path / "events.csv"))).collect()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +87,14 @@ def test_export_keeps_line_breaks(spark, scratch):
     assert found == expected
     export_user_agent_stats(events.limit(0), f"{scratch}/none")
     assert read_user_agent_export(spark, f"{scratch}/none").count() == 0
+
+
+def test_export_of_many_parts_reads_back(spark, scratch):
+    events = spark.range(3000).select(F.concat(F.lit("type "), F.col("id") % 7).alias("attack_type"),
+                                      F.concat(F.lit('agent;"'), F.col("id") % 900).alias("user_agent"))
+    rows = export_user_agent_stats(events, f"{scratch}/out", part_bytes=4096)
+    parts = sorted(glob.glob(f"{scratch}/out/part-*"))
+    assert 10 < len(parts) and all(os.path.getsize(p) < 3 * 4096 for p in parts)
+    back = read_user_agent_export(spark, f"{scratch}/out")
+    assert sorted(map(tuple, back.collect())) == [tuple(r)[1:] for r in rows.orderBy("seq").collect()]
+    assert back.agg(F.sum("count")).first()[0] == 3000

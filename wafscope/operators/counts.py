@@ -38,6 +38,15 @@ def severity_counts(raw: DataFrame) -> DataFrame:
     ])
 
 
+def severity_counts_from_pairs(pairs: DataFrame) -> DataFrame:
+    """:func:`severity_counts` from the counts of (attack type, severity) pairs."""
+    return pairs.agg(*[
+        F.coalesce(F.sum(F.when(F.col("severity") == F.lit(level), F.col("num_rows"))), F.lit(0))
+        .cast("bigint").alias(f"num_of_{level}_attacks")
+        for level in ("high", "medium", "low", "info")
+    ])
+
+
 def unknown_severities(raw: DataFrame) -> DataFrame:
     """Rows per severity text outside the four levels ('HIGH', ' low', '' ...)."""
     return (raw.where(~F.col("severity").isin(*SEVERITY_LEVELS))

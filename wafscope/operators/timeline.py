@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wafscope.functions import (SEVERITY_LEVELS, epoch_micros, iso_instant_strict,
                                 local_wall_clock)
@@ -42,8 +43,12 @@ def _mul_div(a: str, b: str, d: str, bound: str) -> Column:
 
 
 def event_micros(raw: DataFrame, *keep: str) -> DataFrame:
-    """``t``, the event instant in epoch microseconds, plus the ``keep`` columns."""
-    return raw.select(epoch_micros(iso_instant_strict("ts", "line_no")).alias("t"), *keep)
+    """``t``, the event instant in epoch microseconds, plus the ``keep`` columns.
+
+    ``ts`` is the text of an export or an instant.
+    """
+    typed = isinstance(raw.schema["ts"].dataType, T.TimestampType)
+    return raw.select(epoch_micros("ts" if typed else iso_instant_strict("ts", "line_no")).alias("t"), *keep)
 
 
 def time_bounds(instants: DataFrame, params: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from wafscope.operators.counts import user_agent_stats
 from wafscope.operators.ranking import ordered_index
 
 COLUMNS = ("EVENT_ID", "CLIENT_USERAGENT", "count")
+PART_BYTES = 128 << 20      # a part is read back as one value, which must stay well below 2 GB
 _HEADER = ";".join(COLUMNS)
 # A row as it is written: two fields, quoted or plain, and the count.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^;"\r\n]*+)'
@@ -29,21 +30,23 @@ def _quoted(name: str) -> Column:
     return F.when(F.col(name).rlike('[;"\r\n]'), text).otherwise(F.col(name))
 
 
-def export_user_agent_stats(events: DataFrame, path: str) -> DataFrame:
+def export_user_agent_stats(events: DataFrame, path: str, part_bytes: int = PART_BYTES) -> DataFrame:
     """Write the export to ``path`` (replacing an earlier one) and return its rows.
 
     The returned rows carry ``seq``, each row's 1-based position in the file
     order.  Lines are built here, not by Spark's CSV writer, which would change
-    the line breaks inside fields.  An export without rows is just the header.
+    the line breaks inside fields.  The text is cut into parts of about
+    ``part_bytes``.  An export without rows is just the header.
     """
     stats = user_agent_stats(events)
     numbered = ordered_index(stats, [F.asc("EVENT_ID"), F.asc("CLIENT_USERAGENT")], "seq")
     line = F.concat_ws(";", _quoted("EVENT_ID"), _quoted("CLIENT_USERAGENT"), "count")
-    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = numbered.agg(F.sum(F.octet_length("EVENT_ID") + F.octet_length("CLIENT_USERAGENT") + 12)).first()[0]
+    parts = -(-(size or 1) // part_bytes)
     ordered = numbered.repartitionByRange(parts, "seq").sortWithinPartitions("seq")
     first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0  # of its part
     lines = ordered.select(F.when(first, F.concat(F.lit(f"{_HEADER}\r\n"), line)).otherwise(line))
-    if numbered.isEmpty():
+    if size is None:
         lines = events.sparkSession.range(1).select(F.lit(_HEADER))
     lines.write.mode("overwrite").option("lineSep", "\r\n").text(path)
     return numbered

@@ -13,8 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wafscope.functions.timestamps import utc_text
 from wafscope.operators import counts, period, policy, ranking, timeline
 from wafscope.plans import store
 from wafscope.plans.export import export_user_agent_stats
@@ -28,15 +28,25 @@ REPORT_TABLES = ("header", "severity_counts", "attack_dynamics", "attacks_by_typ
 
 def report_tables(events: DataFrame, meta: DataFrame, protectors: DataFrame,
                   rules: DataFrame, top_n: int = 10) -> dict[str, DataFrame]:
-    """Every report section as a lazy DataFrame, keyed by table name."""
+    """Every report section as a DataFrame, keyed by table name.
+
+    Two narrow tables are written to the shared checkpoint folder first: the
+    counts of (attack type, severity) pairs, from which the severity counters
+    and the attack types come, and the instants of the timeline, which reads
+    them twice -- so that no time text is parsed more than once.
+    """
+    pairs = staged(counts.type_severity_pairs(events), "pairs")
+    instants = timeline.event_micros(events, "severity")
+    if isinstance(events.schema["ts"].dataType, T.StringType):
+        instants = staged(instants, "instants")
     ips = counts.value_counts(events, "client_ip", "ip")
     cns = counts.value_counts(events, "country", "cn", drop_blank=True)
     uas = counts.value_counts(events, "browser", "ua", drop_blank=True)
     return {
         "header": period.report_header(meta),
-        "severity_counts": counts.severity_counts(events),
-        "attack_dynamics": timeline.attack_dynamics(events, meta),
-        "attacks_by_type": ranking.attacks_by_type(events, top_n),
+        "severity_counts": counts.severity_counts_from_pairs(pairs),
+        "attack_dynamics": timeline.dynamics_of_instants(instants, period.report_params(meta)),
+        "attacks_by_type": ranking.attacks_by_type_from_pairs(pairs, top_n),
         "top_ips": ranking.top_k_with_share(ips, "ip", top_n),
         "top_countries": ranking.top_k_with_share(cns, "cn", top_n),
         "top_browsers": ranking.top_k_with_share(uas, "ua", top_n),
@@ -121,31 +131,29 @@ def read_csv_report_exports(spark: SparkSession, events: str, meta: str, protect
                             rules: str, multi_line: bool = False, encoding: str = "UTF-8",
                             source_zone: str = "UTC"
                             ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """The four CSV exports as raw text tables with the canonical column names.
+    """The four CSV exports as tables with the canonical column names: event times typed, the rest as text.
 
     Columns are bound by header name; exports without a line column are
     numbered in file order.  ``multi_line`` reads line breaks inside quoted
     event fields (the other exports always may have them), at the price of one
     task per event file.  Event times without an offset are wall-clock times in
-    ``source_zone``.  The events are written once to the shared checkpoint
-    folder, so that the sections don't parse the CSV text again.
+    ``source_zone``; an unreadable one fails here.  The events are written once
+    to the shared checkpoint folder, so that the sections parse no text again.
     """
-    def raw(path, header, multi_line=True):
-        return csv_exports.bind_by_header(
-            csv_exports.read_csv_text(spark, path, multi_line, encoding), header)
+    def text(path: str, multi_line: bool = True) -> DataFrame:
+        return csv_exports.read_csv_text(spark, path, multi_line, encoding)
 
-    table = raw(events, csv_exports.EVENT_HEADER, multi_line)
-    if source_zone.upper() != "UTC":
-        table = table.withColumn("ts", utc_text("ts", source_zone))
-    return (staged(table, "events"), raw(meta, csv_exports.META_HEADER),
-            raw(protectors, csv_exports.PROTECTOR_HEADER), raw(rules, csv_exports.RULE_HEADER))
+    small = [csv_exports.bind_by_header(text(path), header) for path, header in (
+        (meta, csv_exports.META_HEADER), (protectors, csv_exports.PROTECTOR_HEADER),
+        (rules, csv_exports.RULE_HEADER))]
+    return csv_exports.stage_events(text(events, multi_line), source_zone), *small
 
 
 def run_report(spark: SparkSession, exports: tuple[DataFrame, DataFrame, DataFrame, DataFrame],
                out_dir: str, ua_csv: str | None = None, top_n: int = 10) -> DataFrame:
     """The whole report run: every section to ``out_dir``, then the optional agent export.
 
-    ``exports`` are the raw events, meta, protectors and rules tables (from
+    ``exports`` are the events, meta, protectors and rules tables (from
     :func:`read_csv_report_exports` or :mod:`wafscope.sources.exports`).
     Returns ``(table_name, num_rows)`` of the committed report.
     """

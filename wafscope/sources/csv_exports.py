@@ -21,10 +21,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wafscope.functions import mode_label, normalise_key, strict_flag
+from wafscope.functions import iso_instant_strict, mode_label, normalise_key, strict_flag
 from wafscope.operators.events import typed_events
 from wafscope.operators.period import typed_meta
 from wafscope.session import staged
@@ -68,10 +68,12 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False,
             .csv(path))
 
 
-def bind_by_header(raw: DataFrame, header: dict[str, str],
-                   order_column: str | None = "line_no") -> DataFrame:
+def bind_by_header(raw: DataFrame, header: dict[str, str], order_column: str | None = "line_no",
+                   convert: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """Select the ``header`` columns by name (case-insensitive) and rename them.
 
+    ``convert`` may hold a function of the text for some of the new columns.
+
     Missing columns are an error, except the order column: an export without
     one gets ``line_no`` from file order (file, split, position).
     """
@@ -83,7 +85,8 @@ def bind_by_header(raw: DataFrame, header: dict[str, str],
             if target == order_column:
                 cols.append(text.cast("bigint").alias(target))
             else:
-                cols.append(F.coalesce(text, F.lit("")).alias(target))
+                typed = (convert or {}).get(target, lambda c: c)
+                cols.append(typed(F.coalesce(text, F.lit(""))).alias(target))
         elif target != order_column:
             raise ValueError(f"the export has no column {source!r}")
     bound = raw.select(*cols)
@@ -114,17 +117,32 @@ def _with_file_order(raw: DataFrame, cols: list, name: str) -> DataFrame:
         (F.col("_pos") + F.col("_offset")).alias(name), *fields)
 
 
+def stage_events(raw: DataFrame, source_zone: str = "UTC") -> DataFrame:
+    """Events of a CSV export with ``ts`` as an instant, written once to the shared checkpoint folder.
+
+    Other steps then neither parse the export nor its times again.  An export
+    without line numbers gets them when the written rows are read.
+    """
+    line = next((F.col(f"`{c}`") for c in raw.columns if c.lower() == "line_no"), None)
+    place = F.concat(F.lit("? of "), F.col("_metadata.file_name")) if line is None else line
+    events = bind_by_header(raw, EVENT_HEADER, convert={
+        "ts": lambda text: iso_instant_strict(text, place, source_zone)})
+    return events if line is None else staged(events, "events")
+
+
 def load_events_csv(spark: SparkSession, path: str, multi_line: bool = False,
-                    transform: Transform | None = None, source_zone: str = "UTC") -> DataFrame:
+                    transform: Transform | None = None, source_zone: str = "UTC",
+                    encoding: str = "UTF-8") -> DataFrame:
     """An event CSV export as the typed event table (fails on an unreadable time)."""
-    bound = bind_by_header(read_csv_text(spark, path, multi_line), EVENT_HEADER)
+    bound = bind_by_header(read_csv_text(spark, path, multi_line, encoding), EVENT_HEADER)
     return typed_events(_apply(bound, transform), source_zone)
 
 
 def load_meta_csv(spark: SparkSession, path: str,
-                  transform: Transform | None = None) -> DataFrame:
+                  transform: Transform | None = None,
+                  encoding: str = "UTF-8") -> DataFrame:
     """The report-parameter export with typed period fields; no data rows is an error."""
-    bound = _apply(bind_by_header(read_csv_text(spark, path, multi_line=True), META_HEADER), transform)
+    bound = _apply(bind_by_header(read_csv_text(spark, path, True, encoding), META_HEADER), transform)
     # A filter, so the check cannot be pruned away: it raises on an empty export.
     guard = bound.agg(F.when(F.count(F.lit(1)) == 0,
                              F.raise_error(F.lit("the meta export has no data rows")))
@@ -133,17 +151,19 @@ def load_meta_csv(spark: SparkSession, path: str,
 
 
 def load_protectors_csv(spark: SparkSession, path: str,
-                        transform: Transform | None = None) -> DataFrame:
+                        transform: Transform | None = None,
+                        encoding: str = "UTF-8") -> DataFrame:
     """The module export with normalised keys and strict flags."""
-    bound = _apply(bind_by_header(read_csv_text(spark, path, multi_line=True), PROTECTOR_HEADER), transform)
+    bound = _apply(bind_by_header(read_csv_text(spark, path, True, encoding), PROTECTOR_HEADER), transform)
     return bound.select("line_no", normalise_key("nickname").alias("nickname"), "name",
                         strict_flag("enabled").alias("enabled"))
 
 
 def load_rules_csv(spark: SparkSession, path: str, labels: dict[str, str] | None = None,
-                   transform: Transform | None = None) -> DataFrame:
+                   transform: Transform | None = None,
+                   encoding: str = "UTF-8") -> DataFrame:
     """The rule export with normalised keys, strict flags and mode labels."""
-    bound = _apply(bind_by_header(read_csv_text(spark, path, multi_line=True), RULE_HEADER), transform)
+    bound = _apply(bind_by_header(read_csv_text(spark, path, True, encoding), RULE_HEADER), transform)
     return bound.select("line_no", normalise_key("protector").alias("protector"), "name",
                         strict_flag("enabled").alias("enabled"), "mode",
                         mode_label("mode", labels).alias("mode_label"))
