@@ -7,10 +7,15 @@ are put in order per address.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wafscope.functions import SEVERITY_LEVELS, epoch_micros, iso_instant_strict
+from wafscope.operators.ranking import ordered_index
+from wafscope.session import staged
 
 SECOND_US = 1_000_000
 PAUSE_US = 1800 * SECOND_US     # a longer pause ends a session
@@ -56,6 +61,28 @@ def attack_sessions(raw: DataFrame, pause_us: int = PAUSE_US) -> DataFrame:
         F.get(levels, F.col("level").cast("int") - 1).alias("severity"))
 
 
+def attack_chains(raw: DataFrame, least_share: float = 0.01) -> DataFrame:
+    """Sequences of two or more attack types that many sessions hold, others between them or not.
+
+    A session counts with its types in order of first appearance, if it has two
+    or more.  ``share`` is of these sessions; chains below ``least_share`` are left
+    out.  The chains are mined by prefix (PrefixSpan), over sessions written once
+    to the shared checkpoint folder.
+    """
+    sessions = staged(attack_sessions(raw).where(F.size("attack_types") > 1).select(
+        F.transform("attack_types", lambda kind: F.array(kind)).alias("sequence")), "sessions")
+    total, longest = sessions.agg(F.count(F.lit(1)), F.max(F.size("sequence"))).first()
+    # Half a session less than the least number, so that rounding can't exclude it.
+    least = max(1, math.ceil(round(least_share * total, 6)))
+    miner = PrefixSpan(minSupport=(least - 0.5) / max(total, 1), maxPatternLength=longest or 1)
+    chains = (miner.findFrequentSequentialPatterns(sessions)
+              .select(F.flatten("sequence").alias("chain"), F.col("freq").alias("num_of_sessions"))
+              .where(F.size("chain") > 1))
+    ranked = ordered_index(chains, [F.desc("num_of_sessions"), F.asc("chain")], "rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "chain", "num_of_sessions",
+                         (F.col("num_of_sessions") / F.lit(total)).alias("share"))
+
+
 def client_peak_rates(raw: DataFrame, span_us: int = RATE_SPAN_US) -> DataFrame:
     """The most events of each address within any span of ``span_us``, and when the first such span starts.
 

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafscope.functions import SEVERITY_LEVELS
-from wafscope.operators import clients, counts, events, history, period, policy, ranking, sketches, timeline
+from wafscope.operators import (clients, counts, events, history, period, policy, ranking, sketches, timeline,
+                                trends)
+from wafscope.session import staged
 from wafscope.sources.exports import read_events, read_export, read_meta, read_protectors, read_rules
 
 # ---------------------------------------------------------------- validation
@@ -356,3 +358,24 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "SEVERITY_LEVELS", "iso_instant_strict", "counts",
     "events", "period", "policy", "ranking", "sketches", "timeline", "read_events",
     "read_meta", "read_protectors", "read_rules", "annotations"}]
+
+
+def attack_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Usual sequences of attack types within a client's session, to see what attackers try next."""
+    return clients.attack_chains(read_events(spark, folder))
+
+
+def attack_rate_shifts(spark: SparkSession, folder: str,
+                       display_zone: str = events.DEFAULT_DISPLAY_ZONE) -> DataFrame:
+    """Days on which the rate of an attack type changed, to tell attack waves from chance."""
+    return trends.attack_rate_shifts(read_events(spark, folder), display_zone)
+
+
+def distinct_attackers(spark: SparkSession, folder: str,
+                       display_zone: str = events.DEFAULT_DISPLAY_ZONE) -> DataFrame:
+    """Clients of each attack type per day and over a report period, from stored sketches of every export."""
+    exports = {"current": read_events(spark, folder), "past": read_export(spark, folder, "waf_events_past")}
+    stored = [staged(trends.daily_client_sketches(rows, display_zone), f"clients-{name}")
+              for name, rows in exports.items()]
+    days = period.report_params(read_meta(spark, folder)).first()["range_days"]
+    return trends.distinct_attackers(trends.merged_sketches(*stored), days)
