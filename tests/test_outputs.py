@@ -13,7 +13,7 @@ from tables import events, write_exports
 
 from wafscope.operators.counts import user_agent_stats
 from wafscope.operators.events import typed_events
-from wafscope.plans import merge, store
+from wafscope.plans import merge, runs
 from wafscope.plans.export import export_user_agent_stats, read_user_agent_export
 from wafscope.plans.report import read_report_table, report_tables, write_report
 from wafscope.session import checkpoint_root
@@ -98,13 +98,11 @@ def test_report_rerun_replaces_and_failure_leaves_nothing(spark, tmp_path):
         F.raise_error(F.lit("made-up failure")).alias("boom"))
     with pytest.raises(Exception):
         write_report(spark, tables, out)
-    committed = os.path.basename(store.version_path(spark, out, 1))
-    assert sorted(n for n in os.listdir(out) if not n.startswith(".")) == ["_commits", committed]
+    assert len(os.listdir(out)) == 1
     assert read_report_table(spark, out, "severity_counts").count() == 1
     second = dict(write_report(spark, report_tables(*_exports(spark, src)), out).collect())
     assert second == first
-    commits = sorted(n for n in os.listdir(f"{out}/_commits") if not n.startswith("."))
-    assert commits == ["000000000001", "000000000002"]
+    assert len(runs.complete_runs(spark, out, "row_counts")) == 2
 
 
 def test_upsert_is_idempotent_and_resumable(spark, tmp_path):
@@ -127,10 +125,10 @@ def test_count_merge_once_per_batch(spark, tmp_path):
     keys = ["EVENT_ID", "CLIENT_USERAGENT"]
     parts = [raw.where(f"line_no % 3 = {i}") for i in range(3)]
     for i, part in enumerate(parts):
-        merge.merge_batch_counts(spark, root, user_agent_stats(part), keys, f"b{i}")
-    assert merge.merge_batch_counts(spark, root, user_agent_stats(parts[0]), keys, "b0") is None
+        assert merge.store_batch(spark, root, user_agent_stats(part), f"b{i}")
+    assert not merge.store_batch(spark, root, user_agent_stats(parts[0]), "b0")
     assert merge.merged_batches(spark, root) == ["b0", "b1", "b2"]
-    stored = merge.read_table(spark, root)
+    stored = merge.read_batch_counts(spark, root, keys)
     assert stored.exceptAll(user_agent_stats(raw)).count() == 0
     assert stored.count() == user_agent_stats(raw).count()
 
@@ -155,7 +153,7 @@ def test_load_time_transform(spark, tmp_path):
     assert (row.nickname, row.enabled) == ("sql_shield", True)
 
 
-def test_merges_across_compactions(spark, tmp_path):
+def test_merges_of_many_overlapping_batches(spark, tmp_path):
     raw = read_events(spark, data_dir("odd"))
     upserts, counts = str(tmp_path / "upserts"), str(tmp_path / "counts")
     keys = ["EVENT_ID", "CLIENT_USERAGENT"]
@@ -163,17 +161,13 @@ def test_merges_across_compactions(spark, tmp_path):
     for i in range(5):
         lo, hi = edges[i] - (500 if i else 0), edges[i + 1]
         part = raw.where((F.col("line_no") >= lo) & (F.col("line_no") < hi))
-        merge.upsert_events(spark, upserts, typed_events(part), compact_every=2)
+        merge.upsert_events(spark, upserts, typed_events(part))
         exact = raw.where((F.col("line_no") >= edges[i]) & (F.col("line_no") < hi))
-        merge.merge_batch_counts(spark, counts, user_agent_stats(exact), keys, f"b{i}",
-                                 compact_every=2)
-        merge.merge_batch_counts(spark, counts, user_agent_stats(exact), keys, f"b{i}",
-                                 compact_every=2)
-    kinds = [n for n in os.listdir(f"{upserts}/_commits") if not n.startswith(".")]
-    assert len(kinds) > 5  # deltas plus bases written by compaction
+        merge.store_batch(spark, counts, user_agent_stats(exact), f"b{i}")
+        merge.store_batch(spark, counts, user_agent_stats(exact), f"b{i}")
     assert merge.read_table(spark, upserts).exceptAll(typed_events(raw)).count() == 0
     assert merge.read_table(spark, upserts).count() == raw.count()
-    stored = merge.read_table(spark, counts)
+    stored = merge.read_batch_counts(spark, counts, keys)
     assert stored.exceptAll(user_agent_stats(raw)).count() == 0
     assert stored.count() == user_agent_stats(raw).count()
     assert merge.merged_batches(spark, counts) == [f"b{i}" for i in range(5)]

@@ -1,4 +1,4 @@
-"""Versioned tables with several writers and interrupted runs, and input once refused."""
+"""Stored tables with repeated and interrupted runs, and input once refused."""
 
 from __future__ import annotations
 
@@ -11,30 +11,29 @@ from pyspark.sql import functions as F
 
 from wafscope.functions import iso_instant
 from wafscope.functions.timestamps import strict_int, utc_text
-from wafscope.plans import deltas, store
+from wafscope.plans import merge, runs
 from wafscope.plans.export import export_user_agent_stats, read_user_agent_export
 from wafscope.sources import csv_exports
 from wafscope.streaming.events import event_stream, read_running, start_running_aggregate
 
 
-def test_two_writers_keep_each_others_rows(spark, scratch):
-    ours, theirs = store.new_folder(scratch), store.new_folder(scratch)
-    for folder, value in ((ours, 1), (theirs, 2)):
-        spark.range(value).write.parquet(folder)
-    store.commit(spark, scratch, 1, theirs, {})
-    with pytest.raises(store.VersionTaken):
-        store.commit(spark, scratch, 1, ours, {})
-    assert store.commit_next(spark, scratch, ours, {}) == 2
-    assert [spark.read.parquet(store.version_path(spark, scratch, v)).count() for v in (1, 2)] == [2, 1]
+def test_each_run_replaces_the_one_before(spark, scratch):
+    for rows in (2, 1, 3):
+        spark.range(rows).write.parquet(runs.new_run(spark, scratch))
+        assert merge.read_table(spark, scratch).count() == rows
+    assert len(runs.complete_runs(spark, scratch)) == 3
 
 
 def test_leftovers_of_a_killed_run_are_not_read(spark, scratch):
-    rows = spark.createDataFrame([(1, 5)], "k int, n bigint")
-    deltas.append(spark, scratch, rows, ["k"], "sum")
-    rows.write.parquet(store.new_folder(scratch))        # written, never committed
-    open(f"{scratch}/_commits/.half-written", "w").close()
-    deltas.append(spark, scratch, rows, ["k"], "sum", compact_every=2)
-    assert [tuple(r) for r in deltas.read(spark, scratch).collect()] == [(1, 10)]
+    rows = spark.createDataFrame([(1, 5)], "k int, count bigint")
+    assert merge.store_batch(spark, scratch, rows, "a/b c")
+    for folder in (runs.new_run(spark, scratch), runs.new_run(spark, f"{scratch}/batch-x-78")):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    assert merge.merged_batches(spark, scratch) == ["a/b c"]
+    assert merge.store_batch(spark, scratch, rows, "x") and not merge.store_batch(spark, scratch, rows, "a/b c")
+    assert [tuple(r) for r in merge.read_batch_counts(spark, scratch, ["k"]).collect()] == [(1, 10)]
+    with pytest.raises(FileNotFoundError):
+        merge.read_table(spark, scratch)
 
 
 def test_another_stream_may_not_write_to_the_same_totals(spark, scratch):

@@ -56,10 +56,10 @@ def test_sections_survive_restart(spark, tmp_path):
 def test_replayed_batch_is_not_applied_twice(spark, tmp_path):
     root = str(tmp_path / "totals")
     (tmp_path / "metadata").write_text('{"id":"made-up-stream"}')  # as a stream's checkpoint has it
-    apply = streams._store_updates(root, ["k"], str(tmp_path))
-    updates = spark.createDataFrame([("a", 2), ("b", 1)], "k string, n bigint")
-    apply(updates, 0)
-    apply(spark.createDataFrame([("a", 5)], "k string, n bigint"), 1)
-    apply(spark.createDataFrame([("a", 99)], "k string, n bigint"), 1)  # a replay of batch 1
+    apply = streams._store_totals(root, ["k"], [F.sum("n").alias("n")], str(tmp_path))
+    schema = "k string, n bigint"
+    apply(spark.createDataFrame([("a", 2), ("b", 1)], schema), 0)
+    apply(spark.createDataFrame([("a", 3), ("a", 2)], schema), 1)
+    apply(spark.createDataFrame([("a", 99)], schema), 1)  # a replay of batch 1
     got = sorted(tuple(r) for r in streams.read_running(spark, root).collect())
-    assert got == [("a", 5), ("b", 1)]
+    assert got == [("a", 2), ("a", 5), ("b", 1)]

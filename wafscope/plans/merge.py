@@ -1,62 +1,75 @@
 """Merging successive export batches into stored tables.
 
-Two merges keep stored tables current as new exports arrive:
-
 * :func:`upsert_events` -- typed events keyed on ``line_no``: an unseen key is
-  inserted, a seen one replaced by the incoming row.  Re-applying a batch
-  leaves the same content, so a batch may be retried freely.
-* :func:`merge_batch_counts` -- running counts keyed on grouping columns: a
-  batch's counts are added to the stored ones.  Addition is not idempotent, so
-  every merge records the batch ids merged so far and a batch id already
-  merged adds nothing.
-
-Both append the batch as a committed delta (see :mod:`wafscope.plans.deltas`):
-writing costs the batch, not the table; readers combine the deltas (the newest
-row per key, or the sum of counts), and the deltas are folded into a base
-every few dozen batches.  A stop at any point leaves the last committed state,
-and the next run resumes from it.
+  inserted, a seen one replaced by the incoming row.  The merged table is
+  written as a whole, next to the one before it.  Applying a batch again
+  leaves the same content.
+* :func:`store_batch` -- totals of a batch, in a folder named after it.  A batch
+  costs what it holds, and a batch that is already there adds nothing.  Readers
+  add up the totals of all batches.
+
+A stop at any point leaves what was complete before (see
+:mod:`wafscope.plans.runs`), and the next run goes on from there.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wafscope.plans import deltas, store
+from wafscope.plans import runs
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current content of a stored table."""
-    return deltas.read(spark, root)
+    """The current content of a table kept by :func:`upsert_events`."""
+    return spark.read.parquet(runs.latest_run(spark, root))
+
+
+def upsert_events(spark: SparkSession, root: str, batch: DataFrame, key: str = "line_no") -> None:
+    """Merge a typed event batch into the table at ``root``."""
+    merged = rows = batch.dropDuplicates([key])
+    if runs.complete_runs(spark, root):
+        merged = read_table(spark, root).join(rows.select(key), key, "left_anti").unionByName(rows)
+    merged.write.parquet(runs.new_run(spark, root))
+
+
+def _name(batch_id: str) -> str:
+    """A folder name for any text: its plain characters to read, and all of it in hexadecimal."""
+    return re.sub(r"[^A-Za-z0-9.]+", "_", batch_id)[:40] + "-" + batch_id.encode().hex()
 
 
-def upsert_events(spark: SparkSession, root: str, batch: DataFrame, key: str = "line_no",
-                  compact_every: int = deltas.COMPACT_EVERY) -> int:
-    """Merge a typed event batch into the table at ``root``; returns the new version."""
-    return deltas.append(spark, root, batch.dropDuplicates([key]), [key], "latest",
-                         compact_every=compact_every)
+def _batches(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of every stored batch; of one that was written twice at once, the first."""
+    found: dict[str, str] = {}
+    for folder in runs.complete_runs(spark, f"{root}/batch-*"):
+        found.setdefault(bytes.fromhex(folder.rsplit("/", 2)[1].rsplit("-", 1)[1]).decode(), folder)
+    return found
 
 
 def merged_batches(spark: SparkSession, root: str) -> list[str]:
-    """Ids of the batches already merged into the counts at ``root``."""
-    return list(deltas.last_info(spark, root).get("batches", []))
-
-
-def merge_batch_counts(spark: SparkSession, root: str, counts: DataFrame, keys: list[str],
-                       batch_id: str, count: str = "count",
-                       compact_every: int = deltas.COMPACT_EVERY) -> int | None:
-    """Add one batch's counts to the stored counts, once per ``batch_id``.
-
-    Returns the new version, or None when the batch was merged before.
-    """
-    delta = counts.groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
-    while True:
-        following = (store.latest_version(spark, root) or 0) + 1
-        done = merged_batches(spark, root)
-        if batch_id in done:
-            return None
-        try:
-            return deltas.append(spark, root, delta, keys, "sum", {"batches": done + [batch_id]},
-                                 compact_every=compact_every, version=following)
-        except store.VersionTaken:
-            continue  # another batch was merged meanwhile; its id must stay in the list
+    """Ids of the batches stored at ``root``."""
+    return sorted(_batches(spark, root))
+
+
+def store_batch(spark: SparkSession, root: str, totals: DataFrame, batch_id: str) -> bool:
+    """Store the totals of a batch once; tells whether they are new."""
+    folder = f"{root}/batch-{_name(batch_id)}"
+    if batch_id in _batches(spark, root):
+        return False
+    totals.write.parquet(runs.new_run(spark, folder))
+    return True
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The totals of all stored batches, a key's totals of each batch in a row of their own."""
+    folders = list(_batches(spark, root).values())
+    if not folders:
+        raise FileNotFoundError(f"no complete output in {root}")
+    return spark.read.parquet(*folders)
+
+
+def read_batch_counts(spark: SparkSession, root: str, keys: list[str], count: str = "count") -> DataFrame:
+    """Counts per key, added up over all stored batches."""
+    return read_batches(spark, root).groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))

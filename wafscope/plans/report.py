@@ -1,10 +1,10 @@
 """The whole report job: every report section written as a table.
 
 The sections are independent Spark jobs over the same exports; they are
-submitted concurrently so small sections do not wait for large ones.  Each
-section is written to a new version folder and the version is committed only
-after all of them succeed (see :mod:`wafscope.plans.store`), so a failed run
-leaves no partly written report and a rerun replaces the previous report.
+submitted concurrently so small sections do not wait for large ones.  All
+sections of a run are written to one new folder, and last of all their row
+counts: a report with them is complete (see :mod:`wafscope.plans.runs`).  So a
+failed run leaves no partly written report and a rerun replaces the previous one.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wafscope.operators import counts, period, policy, ranking, timeline
-from wafscope.plans import store
+from wafscope.plans import runs
 from wafscope.plans.export import export_user_agent_stats
 from wafscope.session import staged
 from wafscope.sources import csv_exports
@@ -24,6 +24,7 @@ from wafscope.sources import csv_exports
 REPORT_TABLES = ("header", "severity_counts", "attack_dynamics", "attacks_by_type",
                  "top_ips", "top_countries", "top_browsers", "protector_rules",
                  "user_agent_stats")
+ROW_COUNTS = "row_counts"
 
 
 def report_tables(events: DataFrame, meta: DataFrame, protectors: DataFrame,
@@ -58,7 +59,7 @@ def report_tables(events: DataFrame, meta: DataFrame, protectors: DataFrame,
 def write_report(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
                  parallelism: int = 8) -> DataFrame:
     """Write all tables as one new report version; returns ``(table_name, num_rows)``."""
-    staging = store.new_folder(out_dir)
+    staging = runs.new_run(spark, out_dir, ROW_COUNTS)
 
     def write(item):
         name, df = item
@@ -69,30 +70,23 @@ def write_report(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             written = dict(pool.map(write, tables.items()))
-        store.commit_next(spark, out_dir, staging, {"tables": written})
+        rows = spark.createDataFrame([(name, int(written[name])) for name in tables],
+                                     "table_name string, num_rows bigint")
+        rows.write.parquet(f"{staging}/{ROW_COUNTS}")
     except BaseException:
-        store.remove_own(spark, staging)
+        runs.remove_own(spark, staging)
         raise
-    rows = [(name, int(written[name])) for name in tables]
-    return spark.createDataFrame(rows, "table_name string, num_rows bigint")
+    return rows
 
 
 def read_report_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """A table of the latest committed report in ``out_dir``."""
-    version = store.latest_version(spark, out_dir)
-    if version is None:
-        raise FileNotFoundError(f"no committed report in {out_dir}")
-    return spark.read.parquet(f"{store.version_path(spark, out_dir, version)}/{name}")
+    """A table of the latest complete report in ``out_dir``."""
+    return spark.read.parquet(f"{runs.latest_run(spark, out_dir, ROW_COUNTS)}/{name}")
 
 
 def report_row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``(table_name, num_rows)`` of the latest committed report."""
-    version = store.latest_version(spark, out_dir)
-    if version is None:
-        raise FileNotFoundError(f"no committed report in {out_dir}")
-    written = store.read_commit(spark, out_dir, version)["tables"]
-    return spark.createDataFrame([(k, int(v)) for k, v in written.items()],
-                                 "table_name string, num_rows bigint").orderBy(F.col("table_name"))
+    """``(table_name, num_rows)`` of the latest complete report."""
+    return read_report_table(spark, out_dir, ROW_COUNTS).orderBy("table_name")
 
 
 # Where the listing finds a section's position, name and detail, as SQL expressions.

@@ -6,14 +6,13 @@ folder are picked up as micro-batches.  Two kinds of streaming job build on it:
 * :func:`start_ingest` appends typed rows to a Parquet table through Spark's
   file sink, whose commit log makes every micro-batch land exactly once, also
   across a stop and restart from the same checkpoint.
-* :func:`start_running_aggregate` keeps running totals per key in Spark's state
-  store (checkpointed) and, after each micro-batch, appends the changed totals
-  to a stored table (newest row per key wins when it is read).  The sink records the batch id it stored, so a batch
-  replayed after a restart is not applied twice.  The report sections are then
-  computed from the stored totals with the batch operators.
+* :func:`start_running_aggregate` stores the totals per key of every micro-batch
+  in a folder named after it, so a micro-batch replayed after a restart is not
+  applied twice.  The report sections are then computed from the totals of all
+  micro-batches with the batch operators.  No state is kept between them.
 
 No watermark is used: late rows must still count, and the report's time bins
-depend on the whole data, so no window of state can be dropped.
+depend on the whole data, so no total can be dropped.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wafscope.operators.events import typed_events
-from wafscope.plans import deltas, store
+from wafscope.plans import merge, runs
 
 RAW_EVENT_SCHEMA = ("line_no bigint, ts string, attack_type string, severity string, "
                     "client_ip string, country string, browser string, user_agent string")
@@ -56,25 +55,19 @@ def start_ingest(events: DataFrame, target: str, checkpoint: str,
     return _with_trigger(writer, available_now, interval).start()
 
 
-def _store_updates(root: str, keys: list[str], checkpoint: str):
-    """``foreachBatch`` function: append the changed totals, once per batch id.
+def _store_totals(root: str, keys: list[Column | str], aggs: list[Column], checkpoint: str):
+    """``foreachBatch`` function: store the totals of a micro-batch, once per batch id.
 
     Batch ids count from 0 for each checkpoint, so the stream's own id is
-    stored with them; another stream writing to the same table is an error.
-
-    Update mode emits the new totals of the keys a micro-batch changed; they
-    are appended as a delta whose rows replace older rows of the same keys
-    when the table is read (see :mod:`wafscope.plans.deltas`).
+    stored with them; another stream writing to the same place is an error.
     """
 
-    def apply(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        stream, last = store.read_json(spark, f"{checkpoint}/metadata")["id"], deltas.last_info(spark, root)
-        if last and last.get("stream") != stream:
+    def apply(events: DataFrame, batch_id: int) -> None:
+        spark = events.sparkSession
+        stream = runs.read_json(spark, f"{checkpoint}/metadata")["id"]
+        if any(not b.startswith(f"{stream} ") for b in merge.merged_batches(spark, root)):
             raise ValueError(f"{root} holds the totals of another stream (new checkpoint {checkpoint}?)")
-        if last.get("batch_id", -1) >= batch_id:
-            return  # a replay of a batch already stored
-        deltas.append(spark, root, updates, keys, "latest", {"batch_id": batch_id, "stream": stream})
+        merge.store_batch(spark, root, events.groupBy(*keys).agg(*aggs), f"{stream} {batch_id}")
 
     return apply
 
@@ -82,16 +75,13 @@ def _store_updates(root: str, keys: list[str], checkpoint: str):
 def start_running_aggregate(events: DataFrame, keys: list[Column | str], aggs: list[Column],
                             root: str, checkpoint: str, available_now: bool = False,
                             interval: str | None = None) -> StreamingQuery:
-    """Keep ``aggs`` per ``keys`` over the stream, stored as a table below ``root``."""
-    grouped = events.groupBy(*keys).agg(*aggs)
-    key_names = grouped.columns[:len(keys)]  # grouping columns come first
-    writer = (grouped.writeStream
-              .outputMode("update")
+    """Store ``aggs`` per ``keys`` for every micro-batch of the stream below ``root``."""
+    writer = (events.writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_store_updates(root, key_names, checkpoint)))
+              .foreachBatch(_store_totals(root, keys, aggs, checkpoint)))
     return _with_trigger(writer, available_now, interval).start()
 
 
 def read_running(spark: SparkSession, root: str) -> DataFrame:
-    """The stored totals of a running aggregate."""
-    return deltas.read(spark, root)
+    """The stored totals: for each key a row per micro-batch that has it, to be added up."""
+    return merge.read_batches(spark, root)

@@ -1,7 +1,7 @@
 """Report sections kept current over a stream of event exports.
 
-Each section has a ``start_*`` function, which runs the running aggregate it
-needs, and a ``*_from_totals`` function, which computes the section from the
+Each section has a ``start_*`` function, which stores the totals it needs of every
+micro-batch, and a ``*_from_totals`` function, which computes the section from the
 stored totals with the batch operators -- so the final state equals the batch
 result over the same rows, whatever the arrival order:
 
@@ -27,11 +27,14 @@ from wafscope.operators.period import report_params
 from wafscope.streaming.events import read_running, start_running_aggregate
 
 
-
 def _rows():
     return F.count(F.lit(1))
 
 
+def _summed(spark: SparkSession, root: str, *keys: str, count: str) -> DataFrame:
+    return read_running(spark, root).groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
+
+
 def start_severity_totals(events: DataFrame, root: str, checkpoint: str,
                           **trigger) -> StreamingQuery:
     return start_running_aggregate(events, ["severity"], [_rows().alias("n")], root,
@@ -67,7 +70,7 @@ def start_key_totals(events: DataFrame, column: str, alias: str, root: str, chec
 
 
 def top_from_totals(spark: SparkSession, root: str, key: str, k: int = 10) -> DataFrame:
-    return ranking.top_k_with_share(read_running(spark, root), key, k)
+    return ranking.top_k_with_share(_summed(spark, root, key, count=ranking.COUNT), key, k)
 
 
 def start_type_severity_totals(events: DataFrame, root: str, checkpoint: str,
@@ -79,7 +82,9 @@ def start_type_severity_totals(events: DataFrame, root: str, checkpoint: str,
 
 
 def attacks_by_type_from_totals(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return ranking.attacks_by_type_from_pairs(read_running(spark, root), k)
+    pairs = read_running(spark, root).groupBy("attack_type", "severity").agg(
+        F.min("first_line_no").alias("first_line_no"), F.sum("num_rows").alias("num_rows"))
+    return ranking.attacks_by_type_from_pairs(pairs, k)
 
 
 def start_user_agent_totals(events: DataFrame, root: str, checkpoint: str,
@@ -91,5 +96,4 @@ def start_user_agent_totals(events: DataFrame, root: str, checkpoint: str,
 
 
 def user_agent_stats_from_totals(spark: SparkSession, root: str) -> DataFrame:
-    return read_running(spark, root).select("EVENT_ID", "CLIENT_USERAGENT",
-                                            F.col("count").cast("bigint").alias("count"))
+    return _summed(spark, root, "EVENT_ID", "CLIENT_USERAGENT", count="count")
