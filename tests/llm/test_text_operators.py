@@ -269,3 +269,15 @@ def test_copies_of_a_text_take_one_place_in_a_dictionary(spark, monkeypatch):
     rows = [(f"text number {i % 5}", "en") for i in range(40)]
     learnt = language_id.language_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
     assert len(set(learnt["en"].decode().split("\n"))) == 3
+
+
+def test_short_texts_are_not_rejected(spark):
+    """Made-up languages: a word that both have tells nothing, but its text stays."""
+    rng = random.Random(4)
+    words = {x: ["".join(rng.choices(letters, k=6)) for _ in range(80)] for x, letters in (("a", "abcdef"), ("b", "uvwxyz"))}
+    rows = [(" ".join(rng.choices(words[x], k=80)), x) for x in "ab" for _ in range(20)]
+    learnt = language_id.language_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    texts = ["Q", "qq 12", "", "1 2", None, "mnop " * 40, " ".join(words["b"][:30])]
+    found = language_id.identify_language(spark.createDataFrame([(t,) for t in texts], "text string"), learnt).collect()
+    assert [r["rejected"] for r in found] == [False, False, True, True, True, True, False]
+    assert found[-1]["lang_pred"] == "b"

@@ -22,6 +22,7 @@ SAMPLE_TEXTS = 256      # labelled texts per language from which its dictionary
 SAMPLE_CHARS = 512      # characters taken from each of them
 BLOCK_BYTES = 4096      # a text is encoded in blocks, so that the dictionary counts throughout
 MIN_MARGIN = 0.005      # share of the runner-up's bytes that the winner must save
+SHORT_BYTES = 64        # shorter texts can't be told apart by whole bytes, and are not rejected for it
 UNKNOWN = "und"
 # Thorough matching of short strings: words and their parts are what languages share.
 ENCODING = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 4, "search_log": 3,
@@ -70,7 +71,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str
     against the second best.  A text that is null or has no letter is ``und``
     with score 0 and rejected, and so is every text when there is no dictionary.
     Between equal sizes the first language in alphabetical order wins, and the
-    text is rejected.  A single language has no rival: it is compared with no
+    text is rejected unless it has fewer than ``SHORT_BYTES`` bytes.  A single language has no rival: it is compared with no
     dictionary for the score, and no text with a letter is rejected.
     """
     languages = sorted(dictionaries)
@@ -88,13 +89,14 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str
             if not ok or not made:
                 best.append(UNKNOWN), scores.append(0.0), rejected.append(True)
                 continue
-            sizes = _encoded_sizes(made, value.as_py().lower().encode())
+            content = value.as_py().lower().encode()
+            sizes = _encoded_sizes(made, content)
             order = np.argsort(sizes[:len(languages)], kind="stable")
             second = sizes[order[1]] if len(languages) > 1 else max(sizes)
             margin = (second - sizes[order[0]]) / second
             best.append(languages[order[0]])
             scores.append(float(margin / (margin + min_margin)) if margin else 0.0)
-            rejected.append(len(languages) > 1 and bool(margin < min_margin))
+            rejected.append(len(languages) > 1 and len(content) >= SHORT_BYTES and bool(margin < min_margin))
         return [best, scores, rejected]
 
     return annotate(docs, text, {"lang_pred": T.StringType(), "score": T.DoubleType(),
