@@ -15,10 +15,15 @@ from wafscope.session import fresh_work_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose text speaks for no language more than for the others."""
+    """Drop documents whose text speaks for no language more than for the others.
+
+    Texts without a letter, empty and null ones included, go; very short ones stay.
+    A document without a language gets the one found.
+    """
     learnt = language_id.language_dictionaries(docs)
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return language_id.identify_language(rows, learnt).where(~F.col("rejected")).select("row.*")
+    found = language_id.identify_language(rows, learnt).where(~F.col("rejected"))
+    return found.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
