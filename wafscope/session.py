@@ -8,9 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the report jobs are tuned for.  Adaptive execution coalesces the
-# small shuffles of the aggregates and splits skewed join partitions.  Streaming
-# state (running totals, one row per instant for the timeline) lives in RocksDB,
-# off the JVM heap and spilling to local disk, with changelog checkpoints.
+# small shuffles of the aggregates and splits skewed join partitions.  The
+# library's own streams keep no state; that of others in the same session lives
+# in RocksDB, off the JVM heap and spilling to local disk.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
