@@ -1,4 +1,4 @@
-"""How single clients behave over time: attack sessions and peak rates.
+"""How single clients behave over time: attack sessions, peak rates and escalations.
 
 One address may send a third of all events, so its events are never gathered
 in one task: they are first folded into short spans of time, and only those
@@ -20,6 +20,7 @@ from wafscope.session import staged
 SECOND_US = 1_000_000
 PAUSE_US = 1800 * SECOND_US     # a longer pause ends a session
 RATE_SPAN_US = 60 * SECOND_US   # the span in which a peak rate is counted
+ESCALATION_US = 3600 * SECOND_US   # a severe attack this soon after a probe is an escalation
 _BLOCK_SPANS = 10               # spans of an address that one group of rows covers
 
 
@@ -115,3 +116,44 @@ def client_peak_rates(raw: DataFrame, span_us: int = RATE_SPAN_US) -> DataFrame:
              .agg(F.max(F.struct("inside", (-F.col("start")).alias("start"))).alias("peak")))
     return peaks.select("ip", F.col("peak.inside").alias("peak_events"),
                         F.timestamp_micros(-F.col("peak.start")).alias("peak_start"))
+
+
+def attack_steps(raw: DataFrame) -> DataFrame:
+    """What tells an escalation: for each address and instant, whether it probed (severity ``info``) and its
+    first severe attack (``high``) in the export, as ``(line_no, attack_type)``.
+    """
+    steps = _client_events(raw.where(F.col("severity").isin("info", "high")), "line_no", "attack_type", "severity")
+    return _folded(steps.select("ip", "t", (F.col("severity") == "info").alias("probe"), F.when(
+        F.col("severity") == "high", F.struct("line_no", "attack_type")).alias("attack")))
+
+
+def _folded(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("ip", "t").agg(F.max("probe").alias("probe"), F.min("attack").alias("attack"))
+
+
+def first_escalations(steps: DataFrame, within_us: int = ESCALATION_US) -> DataFrame:
+    """The earliest severe attack of each address that follows a probe by at most ``within_us``.
+
+    ``steps`` may hold an instant several times.  The latest earlier probe is
+    looked up within slots of ``within_us``, each with the probes of the slot
+    before it, so an address that is busy for days is spread over many tasks.
+    """
+    slot = F.expr(f"(t - pmod(t, {within_us})) div {within_us}")
+    own = F.struct(slot.alias("slot"), F.col("attack").alias("attack"))
+    following = F.struct((slot + 1).alias("slot"), F.lit(None).cast(steps.schema["attack"].dataType).alias("attack"))
+    slots = _folded(steps).select("ip", "t", "probe", F.inline(
+        F.when(F.col("probe"), F.array(own, following)).otherwise(F.array(own))))
+    earlier = Window.partitionBy("ip", "slot").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    found = slots.withColumn("probe_t", F.max(F.when(F.col("probe"), F.col("t"))).over(earlier)).where(
+        F.col("attack").isNotNull() & (F.col("t") - F.col("probe_t") <= within_us))
+    return earliest_alerts(found.select(
+        "ip", F.timestamp_micros("probe_t").alias("probe_ts"), F.timestamp_micros("t").alias("attack_ts"),
+        F.col("attack.line_no").alias("line_no"), F.col("attack.attack_type").alias("attack_type")))
+
+
+def earliest_alerts(alerts: DataFrame) -> DataFrame:
+    """One alert per address: the earliest attack, with the latest probe before it and the first line number."""
+    order = F.struct("attack_ts", (-F.unix_micros("probe_ts")).alias("before"), "line_no", "attack_type")
+    return alerts.groupBy("ip").agg(F.min(order).alias("first")).select(
+        "ip", F.timestamp_micros(-F.col("first.before")).alias("probe_ts"), "first.attack_ts", "first.line_no",
+        "first.attack_type")

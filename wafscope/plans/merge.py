@@ -62,6 +62,11 @@ def store_batch(spark: SparkSession, root: str, totals: DataFrame, batch_id: str
     return True
 
 
+def read_batch(spark: SparkSession, root: str, batch_id: str) -> DataFrame:
+    """The totals of one stored batch."""
+    return spark.read.parquet(_batches(spark, root)[batch_id])
+
+
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
     """The totals of all stored batches, a key's totals of each batch in a row of their own."""
     folders = list(_batches(spark, root).values())

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafscope.functions import SEVERITY_LEVELS
-from wafscope.operators import (clients, counts, events, history, period, policy, ranking, sketches, timeline,
-                                trends)
+from wafscope.operators import (clients, counts, events, history, networks, period, policy, ranking, sketches,
+                                timeline, trends)
 from wafscope.session import staged
 from wafscope.sources.exports import read_events, read_export, read_meta, read_protectors, read_rules
 
@@ -379,3 +379,14 @@ def distinct_attackers(spark: SparkSession, folder: str,
               for name, rows in exports.items()]
     days = period.report_params(read_meta(spark, folder)).first()["range_days"]
     return trends.distinct_attackers(trends.merged_sketches(*stored), days)
+
+
+def attacking_networks(spark: SparkSession, folder: str) -> DataFrame:
+    """Networks that send most attacks, each at the prefix length that explains them, for a block list."""
+    return networks.attacking_networks(read_events(spark, folder))
+
+
+def escalating_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients that went from probing to a severe attack within an hour, with their earliest such attack."""
+    found = clients.first_escalations(clients.attack_steps(read_events(spark, folder)))
+    return found.select("ip", "probe_ts", "attack_ts", "attack_type")

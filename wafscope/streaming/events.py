@@ -36,7 +36,8 @@ def event_stream(spark: SparkSession, landing: str,
     return reader.parquet(landing)
 
 
-def _with_trigger(writer, available_now: bool, interval: str | None):
+def with_trigger(writer, available_now: bool, interval: str | None):
+    """Run a stream over what has arrived, every ``interval``, or without a pause."""
     if available_now:
         return writer.trigger(availableNow=True)
     if interval:
@@ -52,7 +53,7 @@ def start_ingest(events: DataFrame, target: str, checkpoint: str,
               .outputMode("append")
               .option("path", target)
               .option("checkpointLocation", checkpoint))
-    return _with_trigger(writer, available_now, interval).start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def _store_totals(root: str, keys: list[Column | str], aggs: list[Column], checkpoint: str):
@@ -79,7 +80,7 @@ def start_running_aggregate(events: DataFrame, keys: list[Column | str], aggs: l
     writer = (events.writeStream
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_store_totals(root, keys, aggs, checkpoint)))
-    return _with_trigger(writer, available_now, interval).start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def read_running(spark: SparkSession, root: str) -> DataFrame:
