@@ -19,7 +19,7 @@ def _made_up_events():
             ("2026-03-04T10:00:00Z", "scan", "info", "b"), ("2026-03-04T11:00:00.000001Z", "sqli", "high", "b"),
             ("2026-03-04T10:00:00Z", "scan", "info", "c"), ("2026-03-04T10:00:00Z", "sqli", "high", "c"),
             ("2026-03-04T10:00:00Z", "scan", "INFO", "d"), ("2026-03-04T10:30:00Z", "sqli", "high", "d")]
-    for _ in range(600):
+    for _ in range(1500):
         when = f"2026-03-04T{rng.randrange(24):02d}:{rng.choice([0, 20, 40]):02d}:00Z"
         rows.append((when, rng.choice(["scan", "xss", "sqli"]), rng.choice(["info", "low", "high", "HIGH"]),
                      rng.choice(["", *[f"ip{i}" for i in range(40)]])))
