@@ -113,7 +113,7 @@ def test_near_duplicates(spark):
 def test_model_beats_word_counts(docs):
     """The probabilities of all one-word texts, and of the empty one, are a part of the whole."""
     train = docs.where("doc_id < 40")
-    model = backoff_model.train(train, vocabulary=20, pairs=10)
+    model = backoff_model.train(train)
     known = {w for r in train.collect() for w in (r["text"] or "").split()}
     texts = docs.sparkSession.createDataFrame([(t,) for t in [*known, "never-seen", ""]], "text string")
     assert 0 < sum(10 ** r["score"] for r in backoff_model.score_texts(texts, model).collect()) < 1
@@ -133,13 +133,64 @@ def test_word_counts_and_base_score_equal_a_plain_version(spark, docs):
     counts = collections.Counter(t for r in train.collect() for t in tokens(r["text"]))
     bottom = counts.total() + len(counts) + 1
     texts = {r["doc_id"]: tokens(r["text"]) for r in mixed.collect()}
-    for r in backoff_model.score_texts(mixed, backoff_model.train(train, vocabulary=20, pairs=10)).collect():
+    for r in backoff_model.score_texts(mixed, backoff_model.train(train)).collect():
         words = texts[r["doc_id"]]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (
             len(words), sum(w in counts for w in words), counts.total())
         assert math.isclose(r["base_score"], sum(math.log10((counts[w] + 1) / bottom) for w in words), rel_tol=1e-9)
 
 
+def _plain_katz(texts, order):
+    """Probability of a token after a context (both as tuples), from plain counts and the definition."""
+    counts = [collections.Counter() for _ in range(order + 1)]
+    for tokens in texts:
+        padded = [0] * (order - 1) + tokens
+        for i in range(order - 1, len(padded)):
+            for n in range(1, order + 1):
+                counts[n][tuple(padded[i - n + 1:i + 1])] += 1
+    discounts = [backoff_model._discounts(collections.Counter(c.values())) for c in counts]
+    following = collections.defaultdict(list)
+    for c in counts:
+        for gram in c:
+            following[gram[:-1]].append(gram[-1])
+
+    def share(gram):
+        n, after = counts[len(gram)][gram], following[gram[:-1]]
+        kept = {w: counts[len(gram)][(*gram[:-1], w)] for w in after}
+        discounted = sum(k * discounts[len(gram)][min(k, 6)] for k in kept.values())
+        room = sum(kept.values()) + (discounted >= sum(kept.values()))
+        return n * discounts[len(gram)][min(n, 6)] / room, 1 - discounted / room
+
+    def chance(gram):
+        after = following.get(gram[:-1])
+        if not after:
+            return chance(gram[1:])
+        p, rest = share(gram)
+        if p or len(gram) == 1:
+            return p or rest
+        return rest * chance(gram[1:]) / (1 - sum(chance((*gram[1:-1], w)) for w in after))
+
+    return chance
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_probabilities_equal_a_plain_version_and_sum_to_one(spark, order):
+    rng = random.Random(order)
+    texts = [[rng.choice("aaaabbbccde") for _ in range(rng.randrange(12))] for _ in range(80)]
+    held = [[rng.choice("abcdefg") for _ in range(rng.randrange(12))] for _ in range(40)]
+    chance = _plain_katz([[*t, None] for t in texts], order)
+    for context in [(0,) * (order - 1), tuple("abcd"[:order - 1]), tuple("eeee"[:order - 1])]:
+        assert math.isclose(sum(chance((*context, w)) for w in [*"abcde", None, "never-seen"]), 1)
+    rows = [(i, " ".join(t), i < 80) for i, t in enumerate(texts + held)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, learnt boolean")
+    model = backoff_model.train(docs.where("learnt"), order)
+    for learnt in (None, F.col("learnt")):
+        for r in backoff_model.score_texts(docs, model, learnt=learnt).collect():
+            tokens = [0] * (order - 1) + r["text"].split() + [None]
+            expected = sum(math.log10(chance(tuple(tokens[i:i + order]))) for i in range(len(tokens) - order + 1))
+            assert math.isclose(r["score"], expected, rel_tol=1e-9)
+
+
 def test_rules(docs):
     ledger = quality_rules.rule_ledger(docs)
     for r in ledger.join(docs.select("doc_id", "text"), "doc_id").collect():
