@@ -97,6 +97,20 @@ def test_benchmark_text(spark, docs):
         assert (r["n_words"], r["n_hit"], r["benchmark_items"]) == (len(words), len(hit), sorted(names))
 
 
+def test_a_phrase_of_many_items_that_a_text_repeats(spark):
+    """Made-up benchmark: 2,000 items start with one instruction, which stands 20,000 times in a text."""
+    phrase = " ".join(f"please{k}" for k in range(12))
+    items = [(f"{i:04d}", f"{phrase} question {i}") for i in range(2000)]
+    rows = [(1, f"{phrase} and " * 20_000), (2, f"so {phrase} question 7 {phrase} question 7"), (3, "none")]
+    found = {r["doc_id"]: r for r in decontaminate.find_benchmark_text(
+        spark.createDataFrame(rows, "doc_id int, text string"),
+        spark.createDataFrame(items, "item_id string, text string")).collect()}
+    assert [found[i]["n_hit"] for i in (1, 2, 3)] == [12 * 20_000, 28, 0]
+    assert [len(found[i]["benchmark_items"]) for i in (1, 2, 3)] == [2000, 2000, 0]
+    assert {(m["start"], m["item_start"], m["length"]) for m in found[1]["matches"]} == {(0, 0, 12)}
+    assert [tuple(m) for m in found[2]["matches"] if m["length"] == 14] == [("0007", 1, 0, 14)]
+
+
 def test_near_duplicates(spark):
     rng = random.Random(3)
     base = [f"w{rng.randrange(5000)}" for _ in range(300)]
