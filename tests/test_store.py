@@ -97,3 +97,15 @@ def test_export_of_many_parts_reads_back(spark, scratch):
     back = read_user_agent_export(spark, f"{scratch}/out")
     assert sorted(map(tuple, back.collect())) == [tuple(r)[1:] for r in rows.orderBy("seq").collect()]
     assert back.agg(F.sum("count")).first()[0] == 3000
+
+
+def test_a_merge_compares_stored_rows_in_the_range_of_the_batch_alone(spark, scratch, capsys):
+    spark.range(1000).selectExpr("id as line_no", "'old' as text").write.parquet(f"{scratch}/stored")
+    stored = spark.read.parquet(f"{scratch}/stored").union(spark.createDataFrame([(None, "old")], "line_no long, text string"))
+    batch = spark.createDataFrame([(i, "new") for i in (990, 995, 995, 1200)], "line_no long, text string")
+    merged = merge._merged(stored, batch, "line_no")
+    assert sorted(r["line_no"] for r in merged.where("text = 'new'").collect()) == [990, 995, 1200]
+    assert merged.where("text = 'old'").count() == 999
+    merged.explain()
+    assert "GreaterThanOrEqual(line_no,990)" in capsys.readouterr().out
+    assert merge._merged(stored, batch.limit(0), "line_no").count() == 1001

@@ -2,8 +2,9 @@
 
 * :func:`upsert_events` -- typed events keyed on ``line_no``: an unseen key is
   inserted, a seen one replaced by the incoming row.  The merged table is
-  written as a whole, next to the one before it.  Applying a batch again
-  leaves the same content.
+  written as a whole, next to the one before it, but only stored rows in the
+  batch's range of keys are compared with it.  Applying a batch again leaves the
+  same content.
 * :func:`store_batch` -- totals of a batch, in a folder named after it.  A batch
   costs what it holds, and a batch that is already there adds nothing.  Readers
   add up the totals of all batches.
@@ -29,12 +30,27 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_events(spark: SparkSession, root: str, batch: DataFrame, key: str = "line_no") -> None:
     """Merge a typed event batch into the table at ``root``."""
-    merged = rows = batch.dropDuplicates([key])
-    if runs.complete_runs(spark, root):
-        merged = read_table(spark, root).join(rows.select(key), key, "left_anti").unionByName(rows)
+    merged = _merged(read_table(spark, root) if runs.complete_runs(spark, root) else None, batch, key)
     merged.write.parquet(runs.new_run(spark, root))
 
 
+def _merged(stored: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows that the batch doesn't replace, and one row per key of the batch.
+
+    Whole rows are shuffled only where keys repeat in the batch or stored ones lie in its range.
+    """
+    keys = batch.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    first, last, most = keys.agg(F.min(key), F.max(key), F.max("rows")).first()
+    rows = batch.dropDuplicates([key]) if (most or 0) > 1 else batch
+    if stored is None:
+        return rows
+    if first is None:   # the batch has no key that could be stored
+        return stored.unionByName(rows)
+    kept = stored.where(F.col(key).between(F.lit(first), F.lit(last))).join(rows.select(key), key, "left_anti")
+    others = stored.where((F.col(key) < F.lit(first)) | (F.col(key) > F.lit(last)) | F.col(key).isNull())
+    return others.unionByName(kept).unionByName(rows)
+
+
 def _name(batch_id: str) -> str:
     """A folder name for any text: its plain characters to read, and all of it in hexadecimal."""
     return re.sub(r"[^A-Za-z0-9.]+", "_", batch_id)[:40] + "-" + batch_id.encode().hex()
