@@ -45,3 +45,13 @@ def test_alerts_of_a_stream_equal_those_of_all_rows(spark, scratch):
     # A micro-batch that runs again after a restart changes nothing.
     alerts._alert_on(root, checkpoint, 3_600_000_000)(spark.createDataFrame(rows, EVENT_SCHEMA), 0)
     assert_same(alerts.escalation_alerts(spark, root).drop("line_no"), con, reference_sql("escalating_clients"))
+
+
+def test_only_steps_near_new_ones_are_looked_at(spark):
+    """A client that is busy for days has new rows at both ends of them."""
+    hour = 3600 * 1_000_000
+    steps = spark.createDataFrame([("a", i * hour, True) for i in range(100)] + [("b", 0, True)],
+                                  "ip string, t long, probe boolean")
+    new = steps.where(f"ip = 'a' and t in (0, {99 * hour})")
+    found = alerts._around(new, steps, hour).collect()
+    assert sorted((r["ip"], r["t"] // hour) for r in found) == [("a", 0), ("a", 1), ("a", 98), ("a", 99)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wafscope.functions import SEVERITY_LEVELS, epoch_micros, iso_instant_strict
@@ -119,16 +119,17 @@ def client_peak_rates(raw: DataFrame, span_us: int = RATE_SPAN_US) -> DataFrame:
 
 
 def attack_steps(raw: DataFrame) -> DataFrame:
-    """What tells an escalation: for each address and instant, whether it probed (severity ``info``) and its
-    first severe attack (``high``) in the export, as ``(line_no, attack_type)``.
+    """What tells an escalation: the address and instant of each probe (severity ``info``) and severe attack
+    (``high``), the latter with ``attack`` as ``(line_no, attack_type)``.
     """
     steps = _client_events(raw.where(F.col("severity").isin("info", "high")), "line_no", "attack_type", "severity")
-    return _folded(steps.select("ip", "t", (F.col("severity") == "info").alias("probe"), F.when(
-        F.col("severity") == "high", F.struct("line_no", "attack_type")).alias("attack")))
+    return steps.select("ip", "t", (F.col("severity") == "info").alias("probe"), F.when(
+        F.col("severity") == "high", F.struct("line_no", "attack_type")).alias("attack"))
 
 
-def _folded(steps: DataFrame) -> DataFrame:
-    return steps.groupBy("ip", "t").agg(F.max("probe").alias("probe"), F.min("attack").alias("attack"))
+def slot_of(t: str, length_us: int) -> Column:
+    """The slot of time, ``length_us`` long, that an instant in epoch microseconds lies in."""
+    return F.expr(f"({t} - pmod({t}, {length_us})) div {length_us}")
 
 
 def first_escalations(steps: DataFrame, within_us: int = ESCALATION_US) -> DataFrame:
@@ -138,12 +139,13 @@ def first_escalations(steps: DataFrame, within_us: int = ESCALATION_US) -> DataF
     looked up within slots of ``within_us``, each with the probes of the slot
     before it, so an address that is busy for days is spread over many tasks.
     """
-    slot = F.expr(f"(t - pmod(t, {within_us})) div {within_us}")
+    slot = slot_of("t", within_us)
     own = F.struct(slot.alias("slot"), F.col("attack").alias("attack"))
     following = F.struct((slot + 1).alias("slot"), F.lit(None).cast(steps.schema["attack"].dataType).alias("attack"))
-    slots = _folded(steps).select("ip", "t", "probe", F.inline(
+    slots = steps.select("ip", "t", "probe", F.inline(
         F.when(F.col("probe"), F.array(own, following)).otherwise(F.array(own))))
-    earlier = Window.partitionBy("ip", "slot").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    # By value of t: rows of the same instant are not earlier.
+    earlier = Window.partitionBy("ip", "slot").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
     found = slots.withColumn("probe_t", F.max(F.when(F.col("probe"), F.col("t"))).over(earlier)).where(
         F.col("attack").isNotNull() & (F.col("t") - F.col("probe_t") <= within_us))
     return earliest_alerts(found.select(

@@ -17,6 +17,18 @@ from wafscope.plans import merge, runs
 from wafscope.streaming.events import with_trigger
 
 
+def _around(new: DataFrame, steps: DataFrame, within_us: int) -> DataFrame:
+    """The ``steps`` that may be in one escalation with ``new`` ones: of the same address, in their slot of time or the next.
+
+    Looked up by slot, the steps of an address that is always busy are spread over many tasks.
+    """
+    first, last = new.agg(F.coalesce(F.min("t"), F.lit(0)), F.coalesce(F.max("t"), F.lit(0))).first()
+    slot = clients.slot_of("t", within_us)
+    slots = new.select("ip", F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot")).distinct()
+    return (steps.where(F.col("t").between(first - within_us, last + within_us))
+            .withColumn("slot", slot).join(slots, ["ip", "slot"], "left_semi").select(*steps.columns))
+
+
 def _alert_on(root: str, checkpoint: str, within_us: int):
     """``foreachBatch`` function: store the rows of a micro-batch and the alerts that they cause."""
 
@@ -27,11 +39,7 @@ def _alert_on(root: str, checkpoint: str, within_us: int):
             return
         merge.store_batch(spark, f"{root}/steps", clients.attack_steps(events), name)
         new = merge.read_batch(spark, f"{root}/steps", name)
-        first, last = new.agg(F.coalesce(F.min("t"), F.lit(0)), F.coalesce(F.max("t"), F.lit(0))).first()
-        # An escalation that the new rows take part in has both its ends in this time.
-        near = (merge.read_batches(spark, f"{root}/steps")
-                .where(F.col("t").between(first - within_us, last + within_us))
-                .join(new.select("ip").distinct(), "ip", "left_semi"))
+        near = _around(new, merge.read_batches(spark, f"{root}/steps"), within_us)
         merge.store_batch(spark, f"{root}/alerts", clients.first_escalations(near, within_us), name)
 
     return apply
