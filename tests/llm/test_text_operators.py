@@ -319,6 +319,25 @@ def test_edited_copies_that_resemble_only_their_original(spark):
     assert {r["class_id"] for r in found.collect()} == {0}
 
 
+def test_near_copies_in_a_group_of_texts_that_are_mostly_too_different(spark):
+    """Made-up texts: edits of a text that is not there, where few pairs reach the similarity."""
+    rng = random.Random(7)
+    texts = []
+    for i in range(40):
+        copy = [f"w{k}" for k in range(400)]
+        for k in rng.sample(range(2, 400, 5), 5):
+            copy[k] = f"x{i}y{k}"
+        texts.append(copy)
+    sets = [{tuple(t[k:k + 5]) for k in range(396)} for t in texts]
+    least = list(range(40))
+    for _ in texts:     # each text takes the least number among those like it
+        least = [min(n for n, b in zip(least, sets) if len(a & b) >= 0.8 * len(a | b)) for a in sets]
+    assert 1 < len(set(least)) < 20
+    found = order_minhash.near_duplicate_classes(spark.createDataFrame(
+        [(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(least))
+
+
 def test_a_corpus_in_one_language_is_kept(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdefghij", k=7)) for _ in range(300)]

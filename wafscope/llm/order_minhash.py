@@ -13,16 +13,17 @@ of them with its edited copies than these do with each other.  Every link is
 then verified by aligning the two shingle sequences in a band, and the classes
 are the connected components of the links that hold.
 
-Near copies may both differ too much from the centres of their groups.  So all
-documents are then sorted by their sketches, once from each of them on, and
-each is compared with the most similar document of another class close to it.
-Work and memory grow with the number of documents, not with the size of groups.
+Near copies may both differ too much from the centres of their groups.  So every
+pair of documents that agree in enough sketches and are still in different
+classes is then compared as well.  Large groups are cut into blocks for that,
+which bound the memory of a task; each block brings the shingles of a document once.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +36,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 LEAST_AGREEING = 3      # of the sketches; pairs at the threshold agree in ten on average
-NEAR = 8                # places, in each order of the documents, over which they are compared
+BLOCK = 512             # documents of a large group that are compared with as many others at a time
+COLUMNS = 4096          # shingles of a block that are compared at a time
+BLOCK_KEY = ("k", "value", "part", "other")
 _GREATEST = np.uint64(2**64 - 1)
 
 
@@ -214,62 +217,118 @@ def _agreeing(links: DataFrame, texts: DataFrame) -> DataFrame:
     return settled(links.join(ours, "a").join(theirs, "b").where(same >= LEAST_AGREEING).select("a", "b"))
 
 
-def _links_to_centres(texts: DataFrame) -> DataFrame:
-    """Link every document to the centre of each group that shares one or two sketches with it."""
-    def keyed(columns: list[str]) -> DataFrame:
-        # A key per sketch, and one per two neighbouring sketches for the finer groups in large ones.
-        pairs = [F.xxhash64(F.lit(k), F.col("sketches")[k], F.col("sketches")[(k + 1) % SKETCHES])
-                 for k in range(SKETCHES)]
-        return some.select(*columns, F.explode(F.concat("sketches", F.array(*pairs))).alias("key"))
+def _keyed(texts: DataFrame, columns: list[str]) -> DataFrame:
+    """A row per sketch, and one per two neighbouring sketches for the finer groups in large ones."""
+    pairs = [F.xxhash64(F.lit(k), F.col("sketches")[k], F.col("sketches")[(k + 1) % SKETCHES])
+             for k in range(SKETCHES)]
+    return texts.select(*columns, F.explode(F.concat("sketches", F.array(*pairs))).alias("key"))
+
 
+def _grouped(texts: DataFrame) -> DataFrame:
+    """``(id, sketches, shared)`` of the texts that share a sketch with others, and how often they do."""
     some = texts.where(F.size("sketches") > 0)
-    sizes = keyed([]).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    some = settled(keyed(["id", "sketches"]).join(sizes, "key").groupBy("id")
+    sizes = _keyed(some, []).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return settled(_keyed(some, ["id", "sketches"]).join(sizes, "key").groupBy("id")
                    .agg(F.first("sketches").alias("sketches"), F.sum("n").alias("shared")))
+
+
+def _links_to_centres(grouped: DataFrame) -> DataFrame:
+    """Link every document to the centre of each group that shares one or two sketches with it."""
     # Of equally central documents the one with the least id.
-    centres = (keyed(["id", "shared"]).groupBy("key").agg(F.min(F.struct(-F.col("shared"), "id")).alias("centre"),
-                                                          F.count(F.lit(1)).alias("n"))
+    centres = (_keyed(grouped, ["id", "shared"]).groupBy("key")
+               .agg(F.min(F.struct(-F.col("shared"), "id")).alias("centre"), F.count(F.lit(1)).alias("n"))
                .where("n > 1").select("key", F.col("centre.id").alias("b")))
-    return settled(keyed(["id"]).join(centres, "key").where("id <> b")
+    return settled(_keyed(grouped, ["id"]).join(centres, "key").where("id <> b")
                    .select(F.col("id").alias("a"), "b").distinct())
 
 
-def _links_to_neighbours(texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """Link documents to the most similar one of another class near them, in each of ``SKETCHES`` orders."""
-    # Two bytes of each sketch tell well enough which ones agree.
-    sketch = F.transform("sketches", lambda x: F.substring(F.hex(x.bitwiseAND(0xFFFF) + 0x10000), 2, 4))
-    marks = (texts.where(F.size("sketches") > 0).join(classes, F.col("id") == F.col("member"), "left")
-             .select("id", F.xxhash64(F.coalesce("class", "id")).alias("class"), sketch.alias("marks")))
-    turned = F.concat(F.slice("marks", F.col("k") + 1, SKETCHES), F.slice("marks", F.lit(1), F.col("k")))
-    rows = (marks.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(SKETCHES - 1))))
-            .select("k", F.unhex(F.array_join(turned, "")).alias("marks"), "id", "class"))
-    kind = texts.schema["id"].dataType
+def _pairs_apart(grouped: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs of documents of different classes that agree in enough sketches, each once.
 
-    def compare(batches):
-        held = None
-        for batch in batches:
-            # The last rows of a batch are neighbours of the first ones of the next.
-            now = pa.Table.from_batches([batch])
-            now = pa.concat_tables([held, now]).combine_chunks() if held is not None else now.combine_chunks()
-            held = now.slice(max(0, len(now) - NEAR))
-            order, group = now.column("k").to_numpy(), now.column("class").to_numpy()
-            seen = np.frombuffer(b"".join(x.as_py() for x in now.column("marks")), np.uint16).reshape(-1, SKETCHES)
-            most, partner = np.zeros(len(now), np.int64), np.zeros(len(now), np.int64)
-            for step in range(1, min(NEAR, len(now) - 1) + 1):
-                agree = (seen[step:] == seen[:-step]).sum(axis=1)
-                agree[(order[step:] != order[:-step]) | (group[step:] == group[:-step])] = 0
-                for low, high, sign in ((step, len(now), -1), (0, len(now) - step, 1)):
-                    better = low + np.flatnonzero(agree > most[low:high])
-                    most[better], partner[better] = agree[better - low], better + sign * step
-            at = np.flatnonzero(most >= LEAST_AGREEING)
-            ids = now.column("id")
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(x)).combine_chunks() for x in (at, partner[at])],
-                                             names=["a", "b"])
-
-    # The id keeps documents with equal sketches from filling a single partition.
-    found = (rows.repartitionByRange("k", "marks", "id").sortWithinPartitions("k", "marks", "id")
-             .mapInArrow(compare, T.StructType([T.StructField(c, kind) for c in "ab"])))
-    return settled(found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    ``k``, ``value``, ``part`` and ``other`` name the block of comparisons that a pair belongs to:
+    the first sketch in which both agree and, in large groups, the parts that they fall into.
+    """
+    rows = (grouped.join(classes, F.col("id") == F.col("member"), "left")
+            .select("id", F.coalesce("class", "id").alias("class"), "sketches",
+                    F.posexplode("sketches").alias("k", "value")))
+    mixed = (rows.groupBy("k", "value").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"),
+                                            F.max("class").alias("high")).where("low <> high"))
+    # Who agrees with another class in enough sketches is in as many mixed groups.
+    rows = settled(rows.join(mixed.select("k", "value", "n"), ["k", "value"]).groupBy("id")
+                   .agg(F.first("class").alias("class"), F.first("sketches").alias("sketches"),
+                        F.collect_list(F.struct("k", "value", "n")).alias("groups"))
+                   .where(F.size("groups") >= LEAST_AGREEING)
+                   .select("id", "class", "sketches", F.inline("groups")))
+    parts = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod(F.xxhash64("id"), parts)
+    left = rows.select("k", "value", own.alias("part"), F.col("id").alias("a"), F.col("class").alias("class_a"),
+                       F.col("sketches").alias("x"))
+    right = rows.select("k", "value", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"),
+                        own.alias("other"), F.col("id").alias("b"), F.col("class").alias("class_b"),
+                        F.col("sketches").alias("y"))
+    # Sketches of different places never agree, so this keeps their order.
+    agreeing = F.array_intersect("x", "y")
+    return settled(left.join(right, ["k", "value", "part"])
+                   .where((F.col("a") < F.col("b")) & (F.col("class_a") != F.col("class_b"))
+                          & (F.size(agreeing) >= LEAST_AGREEING) & (F.get(agreeing, F.lit(0)) == F.col("value")))
+                   .select(*BLOCK_KEY, "a", "b", "class_a", "class_b"))
+
+
+def _shared_in_block(a: np.ndarray, b: np.ndarray, shingles: list[np.ndarray]) -> np.ndarray:
+    """How many shingles the documents ``a[i]`` and ``b[i]`` of a block share, in any order."""
+    doc = np.repeat(np.arange(len(shingles)), [len(x) for x in shingles])
+    labelled = _labelled(np.concatenate(shingles).astype(np.uint64), doc)
+    _, codes, counts = np.unique(labelled, return_inverse=True, return_counts=True)
+    # Only shingles of several documents count; some thousand of them at a time.
+    several = counts > 1
+    doc, codes = doc[several[codes]], (np.cumsum(several) - 1)[codes[several[codes]]]
+    order = np.argsort(codes, kind="stable")
+    doc, codes = doc[order], codes[order]
+    (left, row), (right, column) = (np.unique(x, return_inverse=True) for x in (a, b))
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, int(several.sum()), COLUMNS):
+        now = slice(*np.searchsorted(codes, [low, low + COLUMNS]))
+        has = np.zeros((len(shingles), int(codes[now][-1]) - low + 1), np.float32)
+        has[doc[now], codes[now] - low] = 1
+        shared += has[left] @ has[right].T
+    return shared[row, column].astype(np.int64)
+
+
+def _links_in_block(pairs: pa.Table, docs: pa.Table, similarity: float) -> pa.Table:
+    """Links that join all classes of a block which any of its pairs joins."""
+    a, b = (pc.index_in(pairs[c], docs["id"]).to_numpy() for c in ("a", "b"))
+    shingles = [np.frombuffer(x.as_buffer(), np.uint32) for x in docs["shingles"]]
+    sizes = np.array([len(x) for x in shingles])
+    shared, total = _shared_in_block(a, b, shingles), sizes[a] + sizes[b]
+    # As in an alignment: shared shingles as a share of all those of both texts.
+    near = np.flatnonzero(shared >= similarity * (total - shared) - 1e-6)
+    near = near[np.argsort(-shared[near] / total[near], kind="stable")]
+    names = pa.chunked_array([*pairs["class_a"].chunks, *pairs["class_b"].chunks]).combine_chunks()
+    ends = np.array(names.dictionary_encode().indices).reshape(2, -1)
+    found = []
+    while len(near):
+        # One pair, the most similar one left, for any two classes; joined classes need no other.
+        low, high = ends[:, near].min(axis=0), ends[:, near].max(axis=0)
+        near = near[low != high]
+        both = (low.astype(np.int64) * (ends.max() + 1) + high)[low != high]
+        now = np.unique(both, return_index=True)[1]
+        held = aligned_similarity([shingles[i] for i in a[near[now]]], [shingles[i] for i in b[near[now]]],
+                                  similarity) > 0
+        for i in near[now[held]]:
+            found.append(i)
+            ends[ends == ends[0, i]] = ends[1, i]
+        near = np.delete(near, now)
+    return pairs.select(["a", "b"]).take(pa.array(found, pa.int64()))
+
+
+def _links_apart(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Links between the classes of the documents in ``pairs``, as far as any of these align."""
+    members = pairs.select(*BLOCK_KEY, F.explode(F.array("a", "b"))).toDF(*"kvpo", "id").distinct()
+    # An id that stands for several texts brings one of them.
+    one = _shingles_of(members.select("id"), docs).groupBy("id").agg(F.max("shingles").alias("shingles"))
+    shingles = members.join(one, "id")
+    return (pairs.groupBy(*BLOCK_KEY).cogroup(shingles.groupBy(*"kvpo"))
+            .applyInArrow(lambda x, y: _links_in_block(x, y, similarity), pairs.select("a", "b").schema))
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -290,9 +349,10 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
              .agg(F.min(F.struct("id", "sketches")).alias("first")).select("c1", "c2", "first.*"))
     texts = settled(texts)
 
-    central = _verified(_agreeing(_links_to_centres(texts), texts), source, similarity)
+    grouped = _grouped(texts)
+    central = _verified(_agreeing(_links_to_centres(grouped), texts), source, similarity)
     joined = connected_components(central)
-    others = _verified(_links_to_neighbours(texts, joined.toDF("member", "class")), source, similarity)
+    others = _links_apart(_pairs_apart(grouped, joined.toDF("member", "class")), source, similarity)
     classes = connected_components(joined.union(others)).toDF("member", "class")
     of_text = (texts.select("c1", "c2", "id").join(classes, F.col("id") == F.col("member"), "left")
                .select("c1", "c2", F.coalesce("class", "id").alias("class_id")))
