@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafscope.llm import decontaminate, language_id, mixing, order_minhash, sharding
+from wafscope.llm.shared import stored
 from wafscope.session import fresh_work_path
 
 
@@ -29,7 +30,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near-duplicates."""
     classes = order_minhash.near_duplicate_classes(docs)
-    others = classes.where("class_id <> doc_id").select("doc_id")
+    # Written first, for Spark then knows whether they are few enough to leave the documents in place.
+    others = stored(classes.where("class_id <> doc_id").select("doc_id"), "near-copies")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -338,6 +338,32 @@ def test_near_copies_in_a_group_of_texts_that_are_mostly_too_different(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(least))
 
 
+
+def test_rows_for_comparing_a_large_group_grow_with_its_documents(spark, monkeypatch):
+    """Made-up texts, all edits of one that is not there; comparing them takes no row per pair."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(100):
+        copy = [f"w{k}" for k in range(400)]
+        for k in rng.sample(range(2, 400, 5), 5):
+            copy[k] = f"x{i}y{k}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    compared = []
+
+    def counted(members):
+        compared.append(with_candidates(members))
+        return compared[-1]
+
+    with_candidates = order_minhash._with_candidates
+    monkeypatch.setattr(order_minhash, "_with_candidates", counted)
+    whole = sorted(order_minhash.near_duplicate_classes(docs).collect())
+    assert 0 < compared[0].count() <= 100 * order_minhash.SKETCHES
+    monkeypatch.setattr(order_minhash, "BLOCK", 20)     # a group cut into parts gives the same classes
+    assert sorted(order_minhash.near_duplicate_classes(docs).collect()) == whole
+    assert {r["class_id"] for r in whole} == {0}
+
+
 def test_a_corpus_in_one_language_is_kept(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdefghij", k=7)) for _ in range(300)]

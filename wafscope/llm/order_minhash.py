@@ -21,22 +21,24 @@ which bound the memory of a task; each block brings the shingles of a document o
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wafscope.llm.components import connected_components
-from wafscope.llm.shared import settled
+from wafscope.llm.shared import settled, stored
 from wafscope.llm.text import ALPHANUMERIC, Words, annotate, mix, window_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 LEAST_AGREEING = 3      # of the sketches; pairs at the threshold agree in ten on average
-BLOCK = 512             # documents of a large group that are compared with as many others at a time
+BLOCK = 1024            # documents of a large group that are compared with as many others at a time
+STRIP = 256             # documents whose sketches are compared with those of a block at a time
 COLUMNS = 4096          # shingles of a block that are compared at a time
 BLOCK_KEY = ("k", "value", "part", "other")
 _GREATEST = np.uint64(2**64 - 1)
@@ -188,14 +190,19 @@ def _shingles(texts: pa.Array) -> list:
 
 
 def _shingles_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(id, shingles)`` of the documents whose ids are the only column of ``ids``."""
-    wanted = docs.join(ids.toDF("end").distinct(), F.col("id") == F.col("end"), "left_semi")
-    return annotate(wanted, "text", {"shingles": T.BinaryType()}, _shingles).select("id", "shingles")
+    """``(id, shingles)`` of the documents whose ids are the only column of ``ids``, stored.
 
+    The ids are written first: Spark then knows their size and sends few of them to
+    the texts instead of shuffling these.
+    """
+    wanted = docs.join(stored(ids.toDF("end").distinct(), "ids"), F.col("id") == F.col("end"), "left_semi")
+    # An id that stands for several texts brings one of them.
+    found = annotate(wanted, "text", {"shingles": T.BinaryType()}, _shingles).select("id", "shingles")
+    return stored(found.groupBy("id").agg(F.max("shingles").alias("shingles")), "shingles")
 
-def _verified(links: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+
+def _verified(links: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
     """The links whose documents align."""
-    shingles = _shingles_of(links.select("a").union(links.select("b")), docs)
     pairs = (links.join(shingles.toDF("a", "left"), "a")
              .join(shingles.toDF("b", "right"), "b").select("a", "b", "left", "right"))
 
@@ -228,8 +235,10 @@ def _grouped(texts: DataFrame) -> DataFrame:
     """``(id, sketches, shared)`` of the texts that share a sketch with others, and how often they do."""
     some = texts.where(F.size("sketches") > 0)
     sizes = _keyed(some, []).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return settled(_keyed(some, ["id", "sketches"]).join(sizes, "key").groupBy("id")
-                   .agg(F.first("sketches").alias("sketches"), F.sum("n").alias("shared")))
+    shared = _keyed(some, ["id"]).join(sizes, "key").groupBy("id").agg(F.sum("n").alias("shared"))
+    # The sketches are joined last: rows per sketch would each bring all of them.
+    return settled(shared.join(some.groupBy("id").agg(F.first("sketches").alias("sketches")), "id")
+                   .select("id", "sketches", "shared"))
 
 
 def _links_to_centres(grouped: DataFrame) -> DataFrame:
@@ -242,36 +251,81 @@ def _links_to_centres(grouped: DataFrame) -> DataFrame:
                    .select(F.col("id").alias("a"), "b").distinct())
 
 
-def _pairs_apart(grouped: DataFrame, classes: DataFrame) -> DataFrame:
-    """All pairs of documents of different classes that agree in enough sketches, each once.
+def _members_apart(grouped: DataFrame, classes: DataFrame) -> DataFrame:
+    """Documents that may agree with some of another class, a row for each block that compares them.
 
-    ``k``, ``value``, ``part`` and ``other`` name the block of comparisons that a pair belongs to:
-    the first sketch in which both agree and, in large groups, the parts that they fall into.
+    ``k`` and ``value`` name a sketch that the documents of a block have in common.  Large groups
+    are cut into parts; the block of ``part`` and ``other`` compares the documents of one with
+    those of the other.
     """
-    rows = (grouped.join(classes, F.col("id") == F.col("member"), "left")
-            .select("id", F.coalesce("class", "id").alias("class"), "sketches",
-                    F.posexplode("sketches").alias("k", "value")))
+    docs = (grouped.join(classes, F.col("id") == F.col("member"), "left")
+            .select("id", F.coalesce("class", "id").alias("class"), "sketches"))
+    rows = docs.select("id", "class", F.posexplode("sketches").alias("k", "value"))
     mixed = (rows.groupBy("k", "value").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"),
                                             F.max("class").alias("high")).where("low <> high"))
     # Who agrees with another class in enough sketches is in as many mixed groups.
-    rows = settled(rows.join(mixed.select("k", "value", "n"), ["k", "value"]).groupBy("id")
-                   .agg(F.first("class").alias("class"), F.first("sketches").alias("sketches"),
-                        F.collect_list(F.struct("k", "value", "n")).alias("groups"))
-                   .where(F.size("groups") >= LEAST_AGREEING)
-                   .select("id", "class", "sketches", F.inline("groups")))
+    groups = (rows.drop("class").join(mixed.select("k", "value", "n"), ["k", "value"]).groupBy("id")
+              .agg(F.collect_list(F.struct("k", "value", "n")).alias("groups"))
+              .where(F.size("groups") >= LEAST_AGREEING))
+    rows = groups.join(docs, "id").select("id", "class", "sketches", F.inline("groups"))
     parts = F.ceil(F.col("n") / BLOCK)
-    own = F.pmod(F.xxhash64("id"), parts)
-    left = rows.select("k", "value", own.alias("part"), F.col("id").alias("a"), F.col("class").alias("class_a"),
-                       F.col("sketches").alias("x"))
-    right = rows.select("k", "value", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"),
-                        own.alias("other"), F.col("id").alias("b"), F.col("class").alias("class_b"),
-                        F.col("sketches").alias("y"))
-    # Sketches of different places never agree, so this keeps their order.
-    agreeing = F.array_intersect("x", "y")
-    return settled(left.join(right, ["k", "value", "part"])
-                   .where((F.col("a") < F.col("b")) & (F.col("class_a") != F.col("class_b"))
-                          & (F.size(agreeing) >= LEAST_AGREEING) & (F.get(agreeing, F.lit(0)) == F.col("value")))
-                   .select(*BLOCK_KEY, "a", "b", "class_a", "class_b"))
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), parts)).withColumn(
+        "each", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    return rows.select("k", "value", F.least("own", "each").alias("part"), F.greatest("own", "each").alias("other"),
+                       "own", "id", "class", "sketches")
+
+
+def _candidates(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the documents to compare: pairs of different classes that agree in enough sketches.
+
+    A pair belongs to the group of the first sketch in which both agree, so one block has it.
+    """
+    k, value, part, other, own = (members[c].to_numpy() for c in (*BLOCK_KEY, "own"))
+    names = members["class"].combine_chunks().dictionary_encode().indices.to_numpy()
+    sketches = members["sketches"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCHES)
+    found = []
+    for low in range(0, len(k), STRIP):
+        now = slice(low, low + STRIP)
+        pair = (np.arange(len(k))[now, None] < np.arange(len(k))) & (names[now, None] != names)
+        for x in (k, value, part, other):
+            pair &= x[now, None] == x
+        pair &= (own[now, None] != own) | (part == other)
+        a, b = np.nonzero(pair)
+        same = sketches[a + low] == sketches[b]
+        held = (same.sum(axis=1) >= LEAST_AGREEING) & (same.argmax(axis=1) == k[b])
+        found.append((a[held] + low, b[held]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Some hundred rows at a time, or one large block; rows of a block follow each other."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        now = pa.Table.from_batches([batch])
+        held = now if held is None else pa.concat_tables([held, now])
+        keys = np.stack([held[c].to_numpy() for c in BLOCK_KEY])
+        starts = np.append(0, np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1)
+        low = 0
+        while low < starts[-1]:     # the last block may go on in the next batch
+            high = int(starts[max(np.searchsorted(starts, low + STRIP, side="right") - 1,
+                                  np.searchsorted(starts, low) + 1)])
+            yield held.slice(low, high - low)
+            low = high
+        held = held.slice(low)
+    if held is not None:
+        yield held
+
+
+def _with_candidates(members: DataFrame) -> DataFrame:
+    """The members that a block has something to compare with."""
+
+    def keep(batches):
+        for table in _whole_blocks(batches):
+            yield from table.take(pa.array(np.unique(np.concatenate(_candidates(table))))).to_batches()
+
+    return members.repartition(*BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY).mapInArrow(keep, members.schema)
 
 
 def _shared_in_block(a: np.ndarray, b: np.ndarray, shingles: list[np.ndarray]) -> np.ndarray:
@@ -294,41 +348,40 @@ def _shared_in_block(a: np.ndarray, b: np.ndarray, shingles: list[np.ndarray]) -
     return shared[row, column].astype(np.int64)
 
 
-def _links_in_block(pairs: pa.Table, docs: pa.Table, similarity: float) -> pa.Table:
+def _links_in_block(members: pa.Table, similarity: float) -> pa.Table:
     """Links that join all classes of a block which any of its pairs joins."""
-    a, b = (pc.index_in(pairs[c], docs["id"]).to_numpy() for c in ("a", "b"))
-    shingles = [np.frombuffer(x.as_buffer(), np.uint32) for x in docs["shingles"]]
+    a, b = _candidates(members)
+    shingles = [np.frombuffer(x.as_buffer(), np.uint32) for x in members["shingles"]]
     sizes = np.array([len(x) for x in shingles])
     shared, total = _shared_in_block(a, b, shingles), sizes[a] + sizes[b]
     # As in an alignment: shared shingles as a share of all those of both texts.
     near = np.flatnonzero(shared >= similarity * (total - shared) - 1e-6)
     near = near[np.argsort(-shared[near] / total[near], kind="stable")]
-    names = pa.chunked_array([*pairs["class_a"].chunks, *pairs["class_b"].chunks]).combine_chunks()
-    ends = np.array(names.dictionary_encode().indices).reshape(2, -1)
-    found = []
-    while len(near):
-        # One pair, the most similar one left, for any two classes; joined classes need no other.
-        low, high = ends[:, near].min(axis=0), ends[:, near].max(axis=0)
-        near = near[low != high]
-        both = (low.astype(np.int64) * (ends.max() + 1) + high)[low != high]
-        now = np.unique(both, return_index=True)[1]
+    a, b = a[near], b[near]
+    ends = members["class"].combine_chunks().dictionary_encode().indices.to_numpy()[np.stack([a, b])]
+    near, found = np.arange(len(a)), []
+    while True:
+        near = near[ends[0, near] != ends[1, near]]
+        if not len(near):
+            break
+        # For each class the most similar pair left that would join it to another.
+        now = np.unique(np.concatenate([np.unique(x, return_index=True)[1] for x in ends[:, near]]))
         held = aligned_similarity([shingles[i] for i in a[near[now]]], [shingles[i] for i in b[near[now]]],
                                   similarity) > 0
         for i in near[now[held]]:
-            found.append(i)
-            ends[ends == ends[0, i]] = ends[1, i]
+            if ends[0, i] != ends[1, i]:
+                found.append(i)
+                ends[ends == ends[0, i]] = ends[1, i]
         near = np.delete(near, now)
-    return pairs.select(["a", "b"]).take(pa.array(found, pa.int64()))
+    return pa.table([members["id"].take(pa.array(x[np.array(found, int)])) for x in (a, b)], names=["a", "b"])
 
 
-def _links_apart(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Links between the classes of the documents in ``pairs``, as far as any of these align."""
-    members = pairs.select(*BLOCK_KEY, F.explode(F.array("a", "b"))).toDF(*"kvpo", "id").distinct()
-    # An id that stands for several texts brings one of them.
-    one = _shingles_of(members.select("id"), docs).groupBy("id").agg(F.max("shingles").alias("shingles"))
-    shingles = members.join(one, "id")
-    return (pairs.groupBy(*BLOCK_KEY).cogroup(shingles.groupBy(*"kvpo"))
-            .applyInArrow(lambda x, y: _links_in_block(x, y, similarity), pairs.select("a", "b").schema))
+def _links_apart(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Links between the classes of ``members``, as far as any of their documents align."""
+    kind = members.schema["id"].dataType
+    return (_with_candidates(members).join(shingles, "id").groupBy(*BLOCK_KEY)
+            .applyInArrow(lambda table: _links_in_block(table, similarity),
+                          T.StructType([T.StructField("a", kind), T.StructField("b", kind)])))
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -350,9 +403,10 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     texts = settled(texts)
 
     grouped = _grouped(texts)
-    central = _verified(_agreeing(_links_to_centres(grouped), texts), source, similarity)
+    shingles = _shingles_of(grouped.select("id"), source)
+    central = _verified(_agreeing(_links_to_centres(grouped), texts), shingles, similarity)
     joined = connected_components(central)
-    others = _links_apart(_pairs_apart(grouped, joined.toDF("member", "class")), source, similarity)
+    others = _links_apart(_members_apart(grouped, joined.toDF("member", "class")), shingles, similarity)
     classes = connected_components(joined.union(others)).toDF("member", "class")
     of_text = (texts.select("c1", "c2", "id").join(classes, F.col("id") == F.col("member"), "left")
                .select("c1", "c2", F.coalesce("class", "id").alias("class_id")))
