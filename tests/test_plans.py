@@ -6,6 +6,8 @@ import pytest
 from conftest import data_dir
 
 from wafscope.queries import batch
+from wafscope.sources import csv_exports
+from wafscope.sources.exports import read_events
 
 
 def plan(df) -> str:
@@ -44,3 +46,17 @@ def test_timelines_parse_no_time_in_a_filter(spark, name):
     conditions = [line for line in plan(getattr(batch, name)(spark, data_dir("sf0.001"))).splitlines()
                   if "Filter " in line]
     assert not [line for line in conditions if "gettimestamp" in line.lower()]
+
+
+def test_numbering_an_export_shuffles_no_events(spark, tmp_path):
+    """Large exports: tables that Spark finds too big to broadcast by itself."""
+    path = str(tmp_path / "events")
+    read_events(spark, data_dir("sf0.001")).drop("line_no").withColumnsRenamed(
+        {column: title for title, column in csv_exports.EVENT_HEADER.items()}).write.csv(path, header=True)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(csv_exports.stage_events(csv_exports.read_csv_text(spark, path)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text

@@ -101,7 +101,8 @@ def _with_file_order(raw: DataFrame, cols: list, name: str) -> DataFrame:
     File order is (file path, split start, position in split): one task reads
     a split front to back.  The rows are written once to the shared checkpoint
     folder, with their positions, and each split's rows begin after those of
-    the splits before it.  Only one row per split is sorted.
+    the splits before it.  Only one row per split is sorted, and sent to every
+    task, so that readers of the rows don't shuffle them.
     """
     split = ["_file", "_start"]
     rows = staged(raw.select(*cols,
@@ -113,7 +114,7 @@ def _with_file_order(raw: DataFrame, cols: list, name: str) -> DataFrame:
     offsets = splits.select(F.struct(*split).alias("_split"), (F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
                                                               - F.col("_first") + 1).alias("_offset"))
     fields = [c for c in rows.columns if c not in ("_file", "_start", "_pos")]
-    return rows.join(offsets, F.struct(*split) == F.col("_split")).select(
+    return rows.join(F.broadcast(offsets), F.struct(*split) == F.col("_split")).select(
         (F.col("_pos") + F.col("_offset")).alias(name), *fields)
 
 
