@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import data_dir
 
+from wafscope.operators.events import typed_events
 from wafscope.queries import batch
 from wafscope.sources import csv_exports
 from wafscope.sources.exports import read_events
@@ -48,6 +49,14 @@ def test_timelines_parse_no_time_in_a_filter(spark, name):
     assert not [line for line in conditions if "gettimestamp" in line.lower()]
 
 
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo"])
+def test_the_jvm_compiles_the_code_that_types_events(spark, zone):
+    """It leaves methods of more than 8,000 bytes to its interpreter."""
+    typed = typed_events(read_events(spark, data_dir("sf0.001")), zone)
+    stages = typed._jdf.queryExecution().debug().codegenToSeq()
+    assert all(stages.apply(i)._3().maxMethodCodeSize() <= 8000 for i in range(stages.size()))
+
+
 def test_numbering_an_export_shuffles_no_events(spark, tmp_path):
     """Large exports: tables that Spark finds too big to broadcast by itself."""
     path = str(tmp_path / "events")
